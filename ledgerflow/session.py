@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None) -> Sp
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.caseSensitive", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -35,10 +37,14 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None) -> Sp
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the session settings the jobs depend on to an existing session."""
+    """Apply the session settings the jobs depend on to an existing session.
+
+    Column names are case-sensitive: extracts may carry both ``age`` and ``Age``, and they are two
+    columns. Times are UTC.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.caseSensitive", "true")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -84,3 +90,18 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+@contextmanager
+def case_sensitive_names(spark: SparkSession):
+    """Match column names case-sensitively while the block runs, then restore the setting.
+
+    Spark compares column names ignoring case by default, which would treat two columns such as
+    ``age`` and ``Age`` as one when writing or reading a table that holds both.
+    """
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
