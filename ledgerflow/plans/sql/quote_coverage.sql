@@ -6,6 +6,6 @@ SELECT b.symbol, b.asset_class, b.first_date, b.last_date,
        CAST(count(c.quote_date) AS INT) AS present_days,
        CASE WHEN count(t.trade_date) > 0 THEN count(c.quote_date) / count(t.trade_date) END AS coverage
 FROM bounds b
-LEFT JOIN trading_days t ON t.market = b.asset_class AND t.trade_date BETWEEN b.first_date AND b.last_date
+LEFT JOIN (SELECT DISTINCT market, trade_date FROM trading_days) t ON t.market = b.asset_class AND t.trade_date BETWEEN b.first_date AND b.last_date
 LEFT JOIN clean c ON c.symbol = b.symbol AND c.asset_class = b.asset_class AND c.quote_date = t.trade_date
 GROUP BY b.symbol, b.asset_class, b.first_date, b.last_date

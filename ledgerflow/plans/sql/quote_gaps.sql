@@ -6,7 +6,7 @@ inner_days AS (
          c.quote_date IS NOT NULL AS present,
          row_number() OVER (PARTITION BY b.symbol, b.asset_class ORDER BY t.trade_date) AS pos
   FROM bounds b
-  JOIN trading_days t ON t.market = b.asset_class AND t.trade_date > b.first_date AND t.trade_date < b.last_date
+  JOIN (SELECT DISTINCT market, trade_date FROM trading_days) t ON t.market = b.asset_class AND t.trade_date > b.first_date AND t.trade_date < b.last_date
   LEFT JOIN clean c ON c.symbol = b.symbol AND c.asset_class = b.asset_class AND c.quote_date = t.trade_date),
 missing AS (
   SELECT *, pos - row_number() OVER (PARTITION BY symbol, asset_class ORDER BY trade_date) AS grp

@@ -1,5 +1,5 @@
 -- base: screens_base
-SELECT symbol, arg_max(name, no) AS name, arg_max(market_cap, no) AS market_cap,
+SELECT symbol, (list(name ORDER BY no DESC))[1] AS name, (list(market_cap ORDER BY no DESC))[1] AS market_cap,
        min(snapshot_modified_at) AS first_seen_at, max(snapshot_modified_at) AS last_seen_at,
        max(no) = (SELECT max(no) FROM snaps) AS active
 FROM tiered GROUP BY symbol

@@ -73,13 +73,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet to a new folder under the shared work root and read it back.
 
-    Used before a table is rewritten from data derived from it, and where a lost executor should not
-    force the whole upstream plan to be recomputed.
+    This cuts the lineage (a lost executor recomputes from the written files, not the whole
+    upstream plan), evaluates ``df`` exactly once, and gives the planner the real size of the
+    result for its join choices. Used before a table is rewritten from data derived from it.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    with case_sensitive_names(spark):
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
