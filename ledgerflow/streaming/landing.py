@@ -139,8 +139,7 @@ def update_table(spark: SparkSession, paths: StreamLoadPaths, usable: DataFrame)
             append_unseen(typed_rows(new_raw, new_heads, schema), paths.table, PROVENANCE, [F.col("object_key")])
         else:
             heads = src.headers(raw, raw.select("object_key").distinct())
-            rebuilt = checkpointed(typed_rows(raw, heads, schema))
-            rebuilt.write.mode("overwrite").parquet(paths.table)
+            typed_rows(raw, heads, schema).write.mode("overwrite").parquet(paths.table)
 
 
 class _ObjectHandler:

@@ -11,8 +11,8 @@ Per micro-batch of new files:
    once per file, ever) and append them to the cell store;
 3. choose the files again (one per date, greatest path; a re-sent file can replace an older one),
    merge the chosen files' cells and fill the grid;
-4. rewrite the balance table, partitioned by value date, only from the earliest date whose cells
-   changed; a new series, a vanished date or a first run rewrites it whole;
+4. rewrite the balance table, partitioned by value month, only from the month of the earliest date
+   whose cells changed; a new series, a vanished date or a first run rewrites it whole;
 5. register the files last, so a replay after a failure redoes the batch.
 
 Stores are appended by key, so replaying a batch adds nothing twice.
@@ -30,12 +30,7 @@ from ledgerflow.sources import ledger as src
 from ledgerflow.sources import schemas
 from ledgerflow.streaming.common import file_stream, for_each_batch, run_until_caught_up
 
-CELL_SCHEMA = (
-    "file_path string, kind string, name string, account_id bigint, value_date date, amount decimal(18,2)"
-)
-CONTRACT_SCHEMA = (
-    "file_path string, kind string, header_ok boolean, lines bigint, bad_values bigint, ok boolean, batch_date date"
-)
+MONTH = "value_month"
 
 
 class LedgerStreamPaths:
@@ -61,9 +56,7 @@ def apply_files(batch: DataFrame, paths: LedgerStreamPaths, root: str = src.LEDG
     """Handle one micro-batch of listed files; replaying it changes nothing."""
     spark = batch.sparkSession
     registry = _read_or_empty(spark, paths.registry, schemas.LEDGER_FILES)
-    fresh = checkpointed(
-        batch.dropDuplicates(["file_path"]).join(registry.select("file_path"), "file_path", "left_anti")
-    )
+    fresh = batch.dropDuplicates(["file_path"]).join(registry.select("file_path"), "file_path", "left_anti")
     if fresh.limit(1).count() == 0:
         return
 
@@ -95,14 +88,15 @@ def refresh_balances(spark: SparkSession, paths: LedgerStreamPaths) -> None:
     balances = ops.fill_forward(merged, dates)
 
     earliest = earliest_change(spark, paths, ordered, merged, dates)
+    by_month = balances.withColumn(MONTH, F.date_format("value_date", "yyyy-MM")).repartition(MONTH)
     if earliest == "all":
-        balances.write.mode("overwrite").partitionBy("value_date").parquet(paths.table)
+        by_month.write.mode("overwrite").partitionBy(MONTH).parquet(paths.table)
     elif earliest is not None:
         (
-            balances.filter(F.col("value_date") >= F.lit(earliest))
+            by_month.filter(F.col("value_date") >= F.trunc(F.lit(earliest), "month"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("value_date")
+            .partitionBy(MONTH)
             .parquet(paths.table)
         )
     merged.write.mode("overwrite").parquet(paths.merged)
