@@ -32,16 +32,15 @@ class MissingOpeningFileError(RuntimeError):
     """Raised when no valid opening-balance file is available."""
 
 
-def check_contract(files: DataFrame, lines: DataFrame, root: str | None = None) -> DataFrame:
+def check_contract(tags: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Validate each in-scope file's header and values; one row per file, also files without lines.
 
-    ``lines`` comes from :func:`ledgerflow.sources.ledger.typed_lines`. Bad values are counted per
-    field (a line with two bad fields counts two). ``ok`` needs a correct header, no bad value and a
-    real date in the file name. All files are reported; nothing stops at the first failure.
+    ``tags`` comes from :func:`ledgerflow.sources.ledger.tag_batches` and ``lines`` from
+    :func:`ledgerflow.sources.ledger.typed_lines`. Bad values are counted per field (a line with two
+    bad fields counts two). ``ok`` needs a correct header, no bad value and a real date in the file
+    name. All files are reported; nothing stops at the first failure.
     """
-    from ledgerflow.sources.ledger import LEDGER_ROOT, tag_batches
-
-    tags = tag_batches(files, root or LEDGER_ROOT).filter("in_scope")
+    tags = tags.filter("in_scope")
     stats = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(

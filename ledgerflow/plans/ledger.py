@@ -41,15 +41,16 @@ class LedgerRun:
 
     @cached_property
     def tags(self) -> DataFrame:
-        return src.tag_batches(self.files, self.root)
+        """File kinds and dates; small, materialised so later filters on kind stay file-level."""
+        return checkpointed(src.tag_batches(self.files, self.root))
 
     @cached_property
     def lines(self) -> DataFrame:
-        return src.typed_lines(self.files, self.entries, self.root)
+        return src.typed_lines(self.tags, self.entries)
 
     @cached_property
     def contract(self) -> DataFrame:
-        return ops.check_contract(self.files, self.lines, self.root)
+        return ops.check_contract(self.tags, self.files, self.lines)
 
     @cached_property
     def ordered(self) -> DataFrame:
@@ -113,7 +114,8 @@ def file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tag_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ledger_run(spark, sf_dir).tags
+    run = ledger_run(spark, sf_dir)
+    return src.tag_batches(run.files, run.root)
 
 
 def check_contract(spark: SparkSession, sf_dir: str) -> DataFrame:

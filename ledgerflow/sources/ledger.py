@@ -96,13 +96,15 @@ def line_checks(cpf: Column, valor: Column, data: Column) -> dict[str, Column]:
     }
 
 
-def typed_lines(files: DataFrame, entries: DataFrame, root: str = LEDGER_ROOT) -> DataFrame:
+def typed_lines(tags: DataFrame, entries: DataFrame) -> DataFrame:
     """The data lines of in-scope files, with their file's kind, typed values and per-field checks.
 
-    The in-scope file list is broadcast after a size check, so the entries are read once and never
-    shuffled here. Values that break the contract type to null; their files are rejected later.
+    ``tags`` is the materialised output of :func:`tag_batches`: as stored columns, its kinds can
+    never be re-derived per line by a pushed-down filter. The in-scope file list is broadcast after
+    a size check, so the entries are read once and never shuffled here. Values that break the
+    contract type to null; their files are rejected later.
     """
-    tags = tag_batches(files, root).filter("in_scope").select("file_path", "kind", "batch_date")
+    tags = tags.filter("in_scope").select("file_path", "kind", "batch_date")
     checks = line_checks(F.col("cpf"), F.col("valor"), F.col("data"))
     return entries.join(checked_broadcast(tags), "file_path").select(
         "file_path",

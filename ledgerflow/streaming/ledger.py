@@ -61,8 +61,9 @@ def apply_files(batch: DataFrame, paths: LedgerStreamPaths, root: str = src.LEDG
         return
 
     entries = _read_or_empty(spark, paths.staged_entries, schemas.LEDGER_ENTRIES)
-    lines = src.typed_lines(fresh, entries, root)
-    contract = checkpointed(ops.check_contract(fresh, lines, root))
+    tags = checkpointed(src.tag_batches(fresh, root))
+    lines = src.typed_lines(tags, entries)
+    contract = checkpointed(ops.check_contract(tags, fresh, lines))
     append_unseen(contract, paths.contract, ["file_path"], [F.col("lines").desc()])
     append_unseen(ops.contract_failures(contract), paths.quarantine, ["file_path"], [F.col("lines").desc()])
 
