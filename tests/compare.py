@@ -52,6 +52,8 @@ def assert_same(df, folder: str, sql: str, by_position: bool = False):
     if not by_position:
         assert df.columns == cols
     got = rows_of(df)
-    missing = [r for r in expected if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(expected)][:3]
-    assert got == expected, f"{len(got)} vs {len(expected)} rows; extra {extra}; missing {missing}"
+    if got != expected:
+        got_set, expected_set = set(got), set(expected)
+        missing = [r for r in expected if r not in got_set][:3]
+        extra = [r for r in got if r not in expected_set][:3]
+        raise AssertionError(f"{len(got)} vs {len(expected)} rows; extra {extra}; missing {missing}")

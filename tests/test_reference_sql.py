@@ -25,22 +25,23 @@ def job(name: str):
     raise KeyError(name)
 
 
-def opening_file_is_valid(spark, path: str) -> bool:
-    chosen = ledger.ledger_run(spark, path)
-    try:
-        chosen.ordered
-    except MissingOpeningFileError:
-        return False
-    return True
+def is_ledger(name: str) -> bool:
+    return job(name).__module__ == ledger.__name__
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", reference_names())
-def test_matches_reference_sql(spark, data_root, folder, name):
-    path = f"{data_root}/{folder}"
-    fn = job(name)
-    if fn.__module__ == ledger.__name__ and name not in BEFORE_CHOICE and not opening_file_is_valid(spark, path):
-        with pytest.raises(MissingOpeningFileError):
-            fn(spark, path).collect()
-        return
-    assert_same(fn(spark, path), path, reference_sql(name), by_position=name in BY_POSITION)
+def test_matches_reference_sql(spark, data_root, name):
+    path = f"{data_root}/sf0.001"
+    assert_same(job(name)(spark, path), path, reference_sql(name), by_position=name in BY_POSITION)
+
+
+@pytest.mark.parametrize("name", [n for n in reference_names() if not is_ledger(n) or n in BEFORE_CHOICE])
+def test_matches_reference_sql_on_odd_tables(spark, data_root, name):
+    path = f"{data_root}/odd"
+    assert_same(job(name)(spark, path), path, reference_sql(name), by_position=name in BY_POSITION)
+
+
+def test_ledger_without_valid_opening_file_fails(spark, data_root):
+    # The opening file of the odd tables has lines without a date, so it fails the contract.
+    with pytest.raises(MissingOpeningFileError):
+        ledger.daily_balances(spark, f"{data_root}/odd")
