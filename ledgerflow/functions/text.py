@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers of 1 to 18 digits: the ledger's account id (CPF) column.
-ACCOUNT_ID_PATTERN = r"^[0-9]{1,18}$"
+ACCOUNT_ID_PATTERN = r"^[0-9]{1,18}\z"
 # Amounts: optional minus, digits, and an optional decimal part of one or two digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Dates written dd/MM/yyyy with two-digit day and month and a four-digit year.
-DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def strict_dmy_date(col: Column) -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.session import checked_broadcast
 
 
 def trading_positions(trading_days: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def missing_runs(
 
 def expand_runs(runs: DataFrame, positions: DataFrame, keys: list[str], market_col: str) -> DataFrame:
     """One row per position of each run, with its trading date (``quote_date``)."""
-    by_position = checked_broadcast(positions.select("market", "trade_date", "position"))
+    by_position = positions.select("market", "trade_date", "position")
     expanded = runs.select(*keys, F.explode(F.sequence("run_start", "run_end")).alias("position"))
     return expanded.join(
         by_position,

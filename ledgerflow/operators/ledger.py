@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.session import checked_broadcast
+from ledgerflow.session import checkpointed
+from ledgerflow.sources.ledger import fitting
+
 
 # Expected header of each file kind: the opening-balance file and the daily movement files.
 OPENING_HEADER = "Nome;CPF;Saldo_Inicial_CC;data"
@@ -24,29 +26,52 @@ MOVEMENT_HEADER = "Nome;CPF;Movimentacao_dia;data"
 
 SERIES = ["name", "account_id", "series_file"]
 AMOUNT_TYPE = "decimal(18,2)"
-# The ledger's dates are calendar days, so the date list is bounded; this guards against bad input.
-MAX_LEDGER_DATES = 100_000
+TOTAL_TYPE = "decimal(28,2)"
 
 
 class MissingOpeningFileError(RuntimeError):
     """Raised when no valid opening-balance file is available."""
 
 
-def check_contract(tags: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def line_cells(lines: DataFrame) -> DataFrame:
+    """Reduce typed lines to one row per file, account and value date: all that later stages need of them.
+
+    Holds the amounts' sum and maximum with the counts the file contract asks for. Rows of the same
+    key from several reductions can be reduced again by :func:`combined_cells`. Partial aggregation
+    collapses a busy account's many lines before the shuffle.
+    """
+    bad = F.col("bad_cpf").cast("long") + F.col("bad_valor").cast("long") + F.col("bad_data").cast("long")
+    return lines.groupBy(*CELL_KEY).agg(
+        F.sum("amount").cast(TOTAL_TYPE).alias("total"),
+        F.max("amount").alias("largest"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(bad).alias("bad_values"),
+        F.count_if("too_wide").alias("too_wide"),
+    )
+
+
+CELL_KEY = ["file_path", "name", "account_id", "value_date"]
+
+
+def combined_cells(cells: DataFrame) -> DataFrame:
+    """Line cells of several deliveries as if all their lines had come at once."""
+    return cells.groupBy(*CELL_KEY).agg(
+        F.sum("total").cast(TOTAL_TYPE).alias("total"),
+        F.max("largest").alias("largest"),
+        *[F.sum(c).alias(c) for c in ("lines", "bad_values", "too_wide")],
+    )
+
+
+def check_contract(tags: DataFrame, files: DataFrame, cells: DataFrame) -> DataFrame:
     """Validate each in-scope file's header and values; one row per file, also files without lines.
 
-    ``tags`` comes from :func:`ledgerflow.sources.ledger.tag_batches` and ``lines`` from
-    :func:`ledgerflow.sources.ledger.typed_lines`. Bad values are counted per field (a line with two
+    ``tags`` comes from :func:`ledgerflow.sources.ledger.tag_batches` and ``cells``
+    from :func:`line_cells`. Bad values are counted per field (a line with two
     bad fields counts two). ``ok`` needs a correct header, no bad value and a real date in the file
     name. All files are reported; nothing stops at the first failure.
     """
     tags = tags.filter("in_scope")
-    stats = lines.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(
-            F.col("bad_cpf").cast("long") + F.col("bad_valor").cast("long") + F.col("bad_data").cast("long")
-        ).alias("bad_values"),
-    )
+    stats = cells.groupBy("file_path").agg(F.sum("lines").alias("lines"), F.sum("bad_values").alias("bad_values"))
     expected = F.when(F.col("kind").isin("movement", "bad_date"), MOVEMENT_HEADER).otherwise(OPENING_HEADER)
     header_ok = F.coalesce(F.col("header") == expected, F.lit(False))
     joined = tags.join(files.select("file_path", "header"), "file_path").join(stats, "file_path", "left")
@@ -122,15 +147,21 @@ def order_batches(chosen: DataFrame) -> DataFrame:
     return chosen.select("file_path", "kind", "batch_date", seq.cast("int").alias("batch_seq"))
 
 
-def file_cells(rows: DataFrame) -> DataFrame:
-    """One cell per file, account and value date: movements summed, opening balances maximised.
+def file_cells(cells: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The chosen files' cells: movements summed, opening balances maximised.
 
-    Repeated lines all count; a cell whose amounts are all null stays, with a null amount. Partial
-    aggregation collapses a busy account's many lines per file before the shuffle.
+    Repeated lines all count; a cell whose amounts are all null stays, with a null amount. An amount
+    too wide for its type stops the job with the file's name.
     """
-    amount = F.when(F.col("kind") == "opening", F.max("amount")).otherwise(F.sum("amount"))
-    return rows.groupBy("file_path", "kind", "batch_seq", "name", "account_id", "value_date").agg(
-        amount.cast(AMOUNT_TYPE).alias("amount")
+    amount = F.when(F.col("kind") == "opening", F.col("largest")).otherwise(F.col("total")).cast(AMOUNT_TYPE)
+    return cells.join(ordered.select("file_path", "kind", "batch_seq"), "file_path").select(
+        "file_path",
+        "kind",
+        "batch_seq",
+        "name",
+        "account_id",
+        "value_date",
+        fitting(amount, F.col("too_wide") > 0).alias("amount"),
     )
 
 
@@ -184,74 +215,57 @@ def merge_latest(cells: DataFrame) -> DataFrame:
     )
 
 
-def calendar_ranks(merged: DataFrame) -> list:
-    """The ledger's value dates in calendar order (a bounded list of days)."""
-    rows = merged.select("value_date").distinct().limit(MAX_LEDGER_DATES + 1).collect()
-    if len(rows) > MAX_LEDGER_DATES:
-        raise ValueError(f"more than {MAX_LEDGER_DATES} ledger dates")
-    return sorted(r.value_date for r in rows if r.value_date is not None)
+def calendar_order(merged: DataFrame) -> DataFrame:
+    """The ledger's value dates numbered in calendar order: ``value_date``, ``date_order`` from 1.
 
+    The window runs over distinct days, of which the four-digit years of the contract allow few.
+    """
+    days = merged.select("value_date").distinct().filter("value_date is not null")
+    return checkpointed(days.withColumn("date_order", F.row_number().over(Window.orderBy("value_date"))))
 
-def arrival_ranks(cells: DataFrame) -> list:
-    """Value dates ordered as they first arrive: by the first file carrying them, then as dd/MM/yyyy text."""
-    rows = (
-        cells.groupBy("value_date")
-        .agg(F.min("batch_seq").alias("first_seq"))
-        .limit(MAX_LEDGER_DATES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LEDGER_DATES:
-        raise ValueError(f"more than {MAX_LEDGER_DATES} ledger dates")
-    dated = [r for r in rows if r.value_date is not None]
-    return [r.value_date for r in sorted(dated, key=lambda r: (r.first_seq, r.value_date.strftime("%d/%m/%Y")))]
 
+def arrival_order(cells: DataFrame) -> DataFrame:
+    """Value dates numbered as they first arrive: by the first file carrying them, then as dd/MM/yyyy text."""
+    days = cells.filter("value_date is not null").groupBy("value_date").agg(F.min("batch_seq").alias("first_seq"))
+    order = Window.orderBy("first_seq", F.date_format("value_date", "dd/MM/yyyy"))
+    return checkpointed(days.select("value_date", F.row_number().over(order).alias("date_order")))
 
-def date_rank_table(spark, dates: list) -> DataFrame:
-    """A small table ``(value_date, date_order)`` numbering the dates 1, 2, ... in list order."""
-    return spark.createDataFrame(
-        [(d, i + 1) for i, d in enumerate(dates)], "value_date date, date_order int"
+
+def carried_spans(merged: DataFrame, dates: DataFrame) -> DataFrame:
+    """The balance grid in compact form: the runs of dates over which a series carries one value.
+
+    A series has a row per cell: from the cell's position ``start`` to ``stop`` in ``dates`` it carries
+    ``amount``; ``previous`` is what it carried before. Before its first cell a series carries nothing.
+    One shuffle by series and one sort.
+    """
+    n = dates.count()
+    by_position = Window.partitionBy(*SERIES).orderBy("date_order")
+    upto = by_position.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = merged.join(dates, "value_date").select(
+        *SERIES,
+        "value_date",
+        F.last("amount", ignorenulls=True).over(upto).cast(AMOUNT_TYPE).alias("amount"),
+        F.col("date_order").alias("start"),
+        (F.coalesce(F.lead("date_order").over(by_position), F.lit(n + 1)) - 1).alias("stop"),
+        (F.row_number().over(by_position) == 1).alias("is_first"),
     )
+    return spans.withColumn("previous", F.lag("amount").over(Window.partitionBy(*SERIES).orderBy("start")))
 
 
-def fill_forward(merged: DataFrame, dates: list | None = None, keep_order: bool = False) -> DataFrame:
+def fill_forward(merged: DataFrame, dates: DataFrame | None = None, keep_order: bool = False) -> DataFrame:
     """Complete the series-by-date grid, carrying each series' last non-null value forward.
 
-    ``dates`` fixes the grid's columns and their order (calendar order by default). Leading dates
-    before a series' first value stay null. The grid is generated, not joined: each merged cell
-    covers the span of grid positions up to the series' next cell, and the carried value (the last
-    non-null at or before the cell) fills that span. One shuffle by series and one sort; no cross
-    join, and the output is produced in proportion to its own size.
+    ``dates`` fixes the grid's dates and their order (calendar order by default). Dates before a
+    series' first value are null. The grid is generated from :func:`carried_spans`, not joined, so
+    the work follows the size of the output.
     """
-    spark = merged.sparkSession
-    if dates is None:
-        dates = calendar_ranks(merged)
-    n = len(dates)
-    ranks = date_rank_table(spark, dates)
-    ranked = merged.join(F.broadcast(ranks), "value_date")
-    by_pos = Window.partitionBy(*SERIES).orderBy("date_order")
-    upto = by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = ranked.select(
-        *SERIES,
-        "date_order",
-        F.last("amount", ignorenulls=True).over(upto).alias("carried"),
-        F.when(F.row_number().over(by_pos) == 1, F.lit(1)).otherwise(F.col("date_order")).alias("start"),
-        (F.coalesce(F.lead("date_order").over(by_pos), F.lit(n + 1)) - 1).alias("stop"),
-    )
-    grid = spans.select(
-        *SERIES,
-        "date_order",
-        "carried",
-        F.explode(F.sequence("start", "stop")).alias("position"),
-    ).select(
-        *SERIES,
-        F.col("position").alias("date_order"),
-        F.when(F.col("position") >= F.col("date_order"), F.col("carried")).alias("amount"),
-    )
-    out = grid.join(F.broadcast(ranks), "date_order")
-    cols = [*SERIES, "value_date"] + (["date_order"] if keep_order else []) + [
-        F.col("amount").cast(AMOUNT_TYPE).alias("amount")
-    ]
-    return out.select(*cols)
+    dates = calendar_order(merged) if dates is None else dates
+    spans = carried_spans(merged, dates)
+    begin = F.when(F.col("is_first"), F.lit(1)).otherwise(F.col("start"))
+    grid = spans.select(*SERIES, "amount", "start", F.explode(F.sequence(begin, "stop")).alias("date_order"))
+    grid = grid.withColumn("amount", F.when(F.col("date_order") >= F.col("start"), F.col("amount")))
+    order = ["date_order"] if keep_order else []
+    return grid.join(dates, "date_order").select(*SERIES, "value_date", *order, "amount")
 
 
 def date_column_name(d) -> str:
@@ -259,18 +273,21 @@ def date_column_name(d) -> str:
     return "d_" + d.strftime("%Y%m%d")
 
 
-def balance_report(balances: DataFrame, dates: list) -> DataFrame:
-    """The wide report: one row per series and one double column per requested date.
+def balance_report(spans: DataFrame, dates: DataFrame, shown: list) -> DataFrame:
+    """The wide report: one row per series and one double column per date in ``shown``.
 
-    Dates are explicit, so no job runs to discover them; a date outside the ledger gives nulls.
-    Rows are ordered by account id, then name, nulls first.
+    Each value is read off the span that covers its date, so no other date is built. A date outside
+    the ledger gives nulls. Rows are ordered by account id, then name, nulls first.
     """
+    places = {r["value_date"]: r["date_order"] for r in dates.filter(F.col("value_date").isin(shown)).collect()}
     cells = [
-        F.max(F.when(F.col("value_date") == F.lit(d), F.col("amount"))).cast("double").alias(date_column_name(d))
-        for d in dates
+        F.max(F.when(F.lit(places.get(d)).cast("int").between(F.col("start"), F.col("stop")), F.col("amount")))
+        .cast("double")
+        .alias(date_column_name(d))
+        for d in shown
     ]
     return (
-        balances.groupBy(*SERIES)
+        spans.groupBy(*SERIES)
         .agg(*cells)
         .orderBy(
             F.col("account_id").asc_nulls_first(),

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ledger import AMOUNT_TYPE, SERIES
+from ledgerflow.operators.ledger import SERIES, TOTAL_TYPE
 
-TOTAL_TYPE = "decimal(28,2)"
 # Quantile sketch accuracy: a relative rank error of 1/10000, well inside a 1% bound.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch; 1% keeps estimates far inside 5%.
@@ -33,26 +32,45 @@ def late_corrections(cells: DataFrame) -> DataFrame:
     )
 
 
-def month_end_balances(balances: DataFrame, dates: list) -> DataFrame:
-    """Each series' carried value on the last ledger date of every month that has ledger dates."""
-    last_of_month: dict[str, object] = {}
-    for d in dates:
-        key = d.strftime("%Y-%m")
-        last_of_month[key] = max(d, last_of_month.get(key, d))
-    ends = balances.sparkSession.createDataFrame(
-        [(d, m) for m, d in last_of_month.items()], "value_date date, month string"
-    )
-    return balances.join(F.broadcast(ends), "value_date").select(
-        *SERIES, "month", "value_date", "amount"
-    )
+def month_end_balances(spans: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each series' carried value on the last ledger date of every month that has ledger dates.
 
-
-def ledger_daily_totals(balances: DataFrame) -> DataFrame:
-    """Per value date: the exact total of carried amounts and counts of series with and without one."""
-    return balances.groupBy("value_date").agg(
-        F.sum("amount").cast(TOTAL_TYPE).alias("total"),
-        F.count("amount").alias("series_with_value"),
-        F.count_if(F.col("amount").isNull()).alias("series_null"),
+    Month ends are numbered, so a span tells which of them it covers and only those rows are built.
+    """
+    month = F.date_format("value_date", "yyyy-MM")
+    is_end = F.coalesce(F.lead(month).over(Window.orderBy("date_order")) != month, F.lit(True)).cast("int")
+    numbered = dates.select("*", month.alias("month"), is_end.alias("is_end"))
+    numbered = numbered.withColumn("end_no", F.sum("is_end").over(Window.orderBy("date_order")))
+    before = numbered.select(F.col("date_order").alias("start"), (F.col("end_no") - F.col("is_end")).alias("before"))
+    upto = numbered.select(F.col("date_order").alias("stop"), F.col("end_no").alias("upto"))
+    first = F.when(F.col("is_first"), F.lit(0)).otherwise(F.col("before")).cast("long")
+    covered = spans.join(before, "start").join(upto, "stop").filter(first < F.col("upto"))
+    rows = covered.select(*SERIES, "amount", "before", F.explode(F.sequence(first + 1, "upto")).alias("end_no"))
+    ends = numbered.filter("is_end = 1").select("end_no", "month", "value_date")
+    amount = F.when(F.col("end_no") > F.col("before"), F.col("amount"))
+    return rows.join(ends, "end_no").select(*SERIES, "month", "value_date", amount.alias("amount"))
+
+
+def ledger_daily_totals(spans: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per value date: the exact total of carried amounts and counts of series with and without one.
+
+    Every cell changes the total by what its series carries from then on, less what it carried before,
+    so the totals are a running sum over the dates. A date on which no series has a value has no total.
+    """
+    changes = spans.groupBy("value_date").agg(
+        F.sum(F.coalesce("amount", F.lit(0)) - F.coalesce("previous", F.lit(0))).alias("change"),
+        F.sum(F.col("amount").isNotNull().cast("long") - F.col("previous").isNotNull().cast("long")).alias("more"),
+        F.count_if("is_first").alias("series"),
+    )
+    upto = Window.orderBy("date_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_value = F.sum("more").over(upto)
+    total = F.when(with_value > 0, F.sum("change").over(upto)).cast(TOTAL_TYPE)
+    all_series = F.sum("series").over(Window.partitionBy())
+    return dates.join(changes, "value_date", "left").select(
+        "value_date",
+        total.alias("total"),
+        with_value.alias("series_with_value"),
+        (all_series - with_value).alias("series_null"),
     )
 
 
@@ -170,13 +188,29 @@ def file_arrival_lag(tags: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def balance_changes(balances: DataFrame) -> DataFrame:
+def balance_changes(spans: DataFrame) -> DataFrame:
     """Dates on which a series' carried value differs from its value on the previous ledger date."""
-    prev = F.lag("amount").over(Window.partitionBy(*SERIES).orderBy("value_date"))
-    return (
-        balances.select(*SERIES, "value_date", prev.alias("previous_amount"), "amount")
-        .filter(~F.col("amount").eqNullSafe(F.col("previous_amount")))
-        .select(*SERIES, "value_date", F.col("previous_amount").cast(AMOUNT_TYPE), "amount")
+    return spans.filter(~F.col("amount").eqNullSafe(F.col("previous"))).select(
+        *SERIES, "value_date", F.col("previous").alias("previous_amount"), "amount"
+    )
+
+
+def series_restatements(corrections: DataFrame) -> DataFrame:
+    """Per account: how many cells later files restated, by how much, and its rank by the total change.
+
+    ``corrections`` comes from :func:`late_corrections`. Ranks are counted from the distinct totals.
+    """
+    change = F.col("final_amount") - F.col("first_amount")
+    series = corrections.groupBy("name", "account_id").agg(
+        F.count(F.lit(1)).alias("restated_cells"),
+        F.count_if("changed").alias("changed_cells"),
+        F.sum(F.abs(change)).cast(TOTAL_TYPE).alias("total_change"),
+        F.sum(change).cast(TOTAL_TYPE).alias("net_change"),
+    )
+    totals = series.groupBy("total_change").agg(F.count(F.lit(1)).alias("n"))
+    greater = F.sum("n").over(Window.orderBy(F.desc("total_change"))) - F.col("n")
+    return series.join(totals.select("total_change", (greater + 1).alias("rank")), "total_change").select(
+        "name", "account_id", "restated_cells", "changed_cells", "total_change", "net_change", "rank"
     )
 
 

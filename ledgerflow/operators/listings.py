@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.session import checked_broadcast
 
 # Cap tier cut-offs: large from 10e9 inclusive, mega from 200e9 inclusive.
 LARGE_CAP = 10_000_000_000.0
@@ -82,7 +81,7 @@ def upsert_listings(screens: DataFrame, current: DataFrame | None = None) -> Dat
     """
     order = ordered_snapshots(screens)
     done = 0 if current is None else (current.agg(F.max("applied_no")).first()[0] or 0)
-    fresh = screens.join(checked_broadcast(order.filter(F.col("snapshot_no") > done)), ["snapshot_path", "snapshot_modified_at"])
+    fresh = screens.join(order.filter(F.col("snapshot_no") > done), ["snapshot_path", "snapshot_modified_at"])
     newest = order.agg(F.max("snapshot_no")).first()[0] or done
     folded = fresh.groupBy("symbol").agg(
         F.max_by("name", "snapshot_no").alias("name"),
@@ -122,7 +121,7 @@ def listing_tier_history(screens: DataFrame) -> DataFrame:
 
     Gaps and islands per symbol: a run breaks when the tier changes or the symbol misses a snapshot.
     """
-    order = checked_broadcast(ordered_snapshots(screens))
+    order = ordered_snapshots(screens)
     rows = screens.join(order, ["snapshot_path", "snapshot_modified_at"]).select(
         "symbol", "snapshot_no", "snapshot_modified_at", cap_tier(F.col("market_cap")).alias("tier")
     )
@@ -152,7 +151,7 @@ def listing_changes(screens: DataFrame) -> DataFrame:
     newest = order.agg(F.max("snapshot_no")).first()[0]
     if newest is None:
         raise NoSnapshotError("no snapshot file found")
-    pick = checked_broadcast(order.filter(F.col("snapshot_no") >= newest - 1))
+    pick = order.filter(F.col("snapshot_no") >= newest - 1)
     rows = screens.join(pick, ["snapshot_path", "snapshot_modified_at"]).select(
         "symbol", "snapshot_no", cap_tier(F.col("market_cap")).alias("tier")
     )
@@ -218,7 +217,7 @@ def coin_rank_history(coins: DataFrame) -> DataFrame:
     snapshots = coins.select("snapshot_at").distinct()
     prev = snapshots.withColumn("previous_at", F.lag("snapshot_at").over(Window.orderBy("snapshot_at")))
     ranked = ranked_coins(coins).select("snapshot_at", "coin_id", "rank")
-    current = ranked.join(checked_broadcast(prev), "snapshot_at")
+    current = ranked.join(prev, "snapshot_at")
     before = ranked.select(
         F.col("snapshot_at").alias("previous_at"), F.col("coin_id").alias("_coin"), F.col("rank").alias("previous_rank")
     )

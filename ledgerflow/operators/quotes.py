@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.calendar import day_positions, expand_runs, missing_runs, trading_positions
-from ledgerflow.session import checked_broadcast
 
 ASSET = ["symbol", "asset_class"]
 DAY_KEY = ["symbol", "asset_class", "quote_date"]
@@ -245,7 +244,7 @@ def quote_day_positions(quote_days: DataFrame, trading_days: DataFrame) -> DataF
     dates = quote_days.select(F.col("asset_class").alias("market"), F.col("quote_date").alias("day")).distinct()
     days = day_positions(trading_days, dates)
     return quote_days.join(
-        checked_broadcast(days),
+        days,
         (quote_days["asset_class"] == days["market"]) & (quote_days["quote_date"] == days["day"]),
     ).select(*DAY_KEY, "below", "is_trading")
 
@@ -273,7 +272,7 @@ def quote_gaps(clean: DataFrame, trading_days: DataFrame) -> DataFrame:
     )
     present = positioned.filter("is_trading").select(*ASSET, F.col("below").alias("position"))
     runs = missing_runs(bounds, present, ASSET)
-    positions = checked_broadcast(trading_positions(trading_days))
+    positions = trading_positions(trading_days)
     start = positions.select(F.col("market").alias("m1"), F.col("position").alias("p1"), F.col("trade_date").alias("gap_start"))
     end = positions.select(F.col("market").alias("m2"), F.col("position").alias("p2"), F.col("trade_date").alias("gap_end"))
     return (
@@ -310,8 +309,8 @@ def missing_quotes(assets: DataFrame, quote_days: DataFrame, trading_days: DataF
         .agg((F.min("position") - 1).alias("lo"), F.max("position").alias("hi"))
     )
     listed = assets.select(*ASSET).distinct()
-    bounds = listed.join(checked_broadcast(window), listed["asset_class"] == window["market"]).select(*ASSET, "lo", "hi")
-    pos = checked_broadcast(positions)
+    bounds = listed.join(window, listed["asset_class"] == window["market"]).select(*ASSET, "lo", "hi")
+    pos = positions
     present = (
         quote_days.select(*DAY_KEY)
         .join(pos, (quote_days["asset_class"] == pos["market"]) & (quote_days["quote_date"] == pos["trade_date"]))

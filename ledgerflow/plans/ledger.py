@@ -1,7 +1,7 @@
 """The ledger job and its reports, from the file listing and line tables to balance tables.
 
-:class:`LedgerRun` wires the stages once: list and tag files, type and check every line in one pass,
-choose one file per date, order the files, pre-aggregate cells per file, merge across files and fill
+:class:`LedgerRun` wires the stages once: list and tag files, type, check and reduce every line in one pass,
+choose one file per date, order the files, merge across files and fill
 the grid. The chosen-file table and the merged cells are checkpointed in the shared folder, so a lost
 executor only recomputes from there and the date list is read from the small merged table.
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators import ledger_reports as reports
-from ledgerflow.session import checked_broadcast, checkpointed, configure, run_folder
+from ledgerflow.session import checkpointed, configure, run_folder
 from ledgerflow.sources import ledger as src
 from ledgerflow.sources.tables import read_table
 
@@ -30,10 +30,18 @@ AS_OF_CUTOFF = dt.date(2023, 3, 31)
 class LedgerRun:
     """All stages of one ledger run over a file listing and its lines."""
 
-    def __init__(self, files: DataFrame, entries: DataFrame, root: str = src.LEDGER_ROOT):
+    def __init__(
+        self,
+        files: DataFrame,
+        entries: DataFrame | None,
+        root: str = src.LEDGER_ROOT,
+        line_cells: DataFrame | None = None,
+    ):
         self.files = files
         self.entries = entries
         self.root = root
+        if line_cells is not None:
+            self.line_cells = line_cells
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -46,11 +54,16 @@ class LedgerRun:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return src.typed_lines(self.tags, self.entries)
+        return src.typed_values(self.entries, self.root)
+
+    @cached_property
+    def line_cells(self) -> DataFrame:
+        """Every line, read once and reduced per file, account and date; contract and cells follow from it."""
+        return checkpointed(ops.line_cells(self.lines))
 
     @cached_property
     def contract(self) -> DataFrame:
-        return ops.check_contract(self.tags, self.files, self.lines)
+        return ops.check_contract(self.tags, self.files, self.line_cells)
 
     @cached_property
     def ordered(self) -> DataFrame:
@@ -66,15 +79,19 @@ class LedgerRun:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return ops.file_cells(self.rows)
+        return ops.file_cells(self.line_cells, self.ordered)
 
     @cached_property
     def merged(self) -> DataFrame:
         return checkpointed(ops.merge_latest(self.cells))
 
     @cached_property
-    def dates(self) -> list:
-        return ops.calendar_ranks(self.merged)
+    def dates(self) -> DataFrame:
+        return ops.calendar_order(self.merged)
+
+    @cached_property
+    def spans(self) -> DataFrame:
+        return ops.carried_spans(self.merged, self.dates)
 
     @cached_property
     def balances(self) -> DataFrame:
@@ -82,7 +99,7 @@ class LedgerRun:
 
     def restricted_to(self, cutoff: dt.date) -> "LedgerRun":
         """The same run limited to the opening file and movement files dated on or before ``cutoff``."""
-        run = LedgerRun(self.files, self.entries, self.root)
+        run = LedgerRun(self.files, self.entries, self.root, self.line_cells)
         run.__dict__["ordered"] = self.ordered.filter(
             (F.col("kind") == "opening") | (F.col("batch_date") <= F.lit(cutoff))
         )
@@ -175,11 +192,12 @@ def daily_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_balances_arrival_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = ledger_run(spark, sf_dir)
-    return ops.fill_forward(run.merged, ops.arrival_ranks(run.cells), keep_order=True)
+    return ops.fill_forward(run.merged, ops.arrival_order(run.cells), keep_order=True)
 
 
 def balance_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ops.balance_report(ledger_run(spark, sf_dir).balances, REPORT_DATES)
+    run = ledger_run(spark, sf_dir)
+    return ops.balance_report(run.spans, run.dates, REPORT_DATES)
 
 
 def balances_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,13 +208,19 @@ def late_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.late_corrections(ledger_run(spark, sf_dir).cells)
 
 
+def series_restatement_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accounts ranked by how much later files restated their cells."""
+    return reports.series_restatements(late_corrections(spark, sf_dir))
+
+
 def month_end_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = ledger_run(spark, sf_dir)
-    return reports.month_end_balances(run.balances, run.dates)
+    return reports.month_end_balances(run.spans, run.dates)
 
 
 def ledger_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.ledger_daily_totals(ledger_run(spark, sf_dir).balances)
+    run = ledger_run(spark, sf_dir)
+    return reports.ledger_daily_totals(run.spans, run.dates)
 
 
 def account_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -209,7 +233,7 @@ def account_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ledger_duplicate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = ledger_run(spark, sf_dir)
-    chosen = checked_broadcast(run.ordered.select("file_path"))
+    chosen = run.ordered.select("file_path")
     return reports.duplicate_lines(run.entries.join(chosen, "file_path"))
 
 
@@ -229,7 +253,7 @@ def file_arrival_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def balance_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.balance_changes(ledger_run(spark, sf_dir).balances)
+    return reports.balance_changes(ledger_run(spark, sf_dir).spans)
 
 
 def distinct_accounts_per_day_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers: building a session, finding the shared work folder, and size-checked broadcasts."""
+"""Session helpers: building a session, finding the shared work folder, and stored stages."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def build_session(app_name: str = "ledgerflow", master: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on.
@@ -62,7 +57,6 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -86,16 +80,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return spark.read.parquet(path)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, otherwise leave it to a shuffle join.
-
-    The count runs on the small side only (a file listing, a calendar, a date list), so the check is
-    cheap; beyond the bound the join falls back to a sort-merge join planned by Spark.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 @contextmanager
 def case_sensitive_names(spark: SparkSession):
     """Match column names case-sensitively while the block runs, then restore the setting.

@@ -2,7 +2,7 @@
 
 The store lists files in ``ledger_files`` (path, modification time, first line) and their data lines,
 already split on ``;``, in ``ledger_entries``. Everything here is file-level metadata except
-``typed_lines``, which reads every line once and types it without a Python function.
+``typed_values``, which reads every line once and types it without a Python function.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from ledgerflow.functions.text import (
     file_name,
     strict_dmy_date,
 )
-from ledgerflow.session import checked_broadcast
 
 LEDGER_ROOT = "ledger"
 # The opening-balance file's exact name and the marker that makes a file a daily movement file.
@@ -96,28 +95,25 @@ def line_checks(cpf: Column, valor: Column, data: Column) -> dict[str, Column]:
     }
 
 
-def typed_lines(tags: DataFrame, entries: DataFrame) -> DataFrame:
-    """The data lines of in-scope files, with their file's kind, typed values and per-field checks.
+def typed_values(entries: DataFrame, root: str = LEDGER_ROOT) -> DataFrame:
+    """The data lines of in-scope files with typed values and per-field checks.
 
-    ``tags`` is the materialised output of :func:`tag_batches`: as stored columns, its kinds can
-    never be re-derived per line by a pushed-down filter. The in-scope file list is broadcast after
-    a size check, so the entries are read once and never shuffled here. Values that break the
-    contract type to null; their files are rejected later.
+    Values that break the contract type to null; their files are rejected later. ``too_wide`` marks
+    amounts that keep the contract but do not fit the amount type.
     """
-    tags = tags.filter("in_scope").select("file_path", "kind", "batch_date")
     checks = line_checks(F.col("cpf"), F.col("valor"), F.col("data"))
-    return entries.join(checked_broadcast(tags), "file_path").select(
+    amount = F.col("valor").try_cast("decimal(18,2)")
+    return entries.filter(in_scope(F.col("file_path"), root)).select(
         "file_path",
         "line_no",
-        "kind",
-        "batch_date",
         "nome",
         "cpf",
         "valor",
         "data",
         F.col("nome").alias("name"),
         F.when(~checks["cpf"], F.col("cpf").try_cast("bigint")).alias("account_id"),
-        F.when(~checks["valor"], F.col("valor").try_cast("decimal(18,2)")).alias("amount"),
+        F.when(~checks["valor"], amount).alias("amount"),
+        (F.col("valor").isNotNull() & ~checks["valor"] & amount.isNull()).alias("too_wide"),
         strict_dmy_date(F.col("data")).alias("value_date"),
         checks["cpf"].alias("bad_cpf"),
         checks["valor"].alias("bad_valor"),
@@ -125,13 +121,18 @@ def typed_lines(tags: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def fitting(amount: Column, too_wide: Column) -> Column:
+    """``amount``, or an error that names the file when the amount as written does not fit its type."""
+    message = F.concat(F.lit("an amount does not fit decimal(18,2) in "), F.col("file_path"))
+    return F.when(too_wide, F.raise_error(message)).otherwise(amount)
+
+
 def scan_delimited(lines: DataFrame, ordered: DataFrame) -> DataFrame:
     """Typed rows of the chosen files: name, account id, amount and value date, with provenance.
 
-    ``ordered`` is the small chosen-file table with ``batch_seq``; it is broadcast after a size check
-    so the lines keep their partitioning.
+    ``ordered`` is the chosen-file table. An amount too wide for its type stops the job.
     """
-    chosen = checked_broadcast(ordered.select("file_path", "batch_seq"))
+    chosen = ordered.select("file_path", "kind", "batch_date", "batch_seq")
     return lines.join(chosen, "file_path").select(
         "file_path",
         "line_no",
@@ -140,6 +141,6 @@ def scan_delimited(lines: DataFrame, ordered: DataFrame) -> DataFrame:
         "batch_date",
         "name",
         "account_id",
-        "amount",
+        fitting(F.col("amount"), F.col("too_wide")).alias("amount"),
         "value_date",
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import landing as ops
-from ledgerflow.session import case_sensitive_names, checked_broadcast, checkpointed
+from ledgerflow.session import case_sensitive_names, checkpointed
 from ledgerflow.sinks.files import append_unseen, path_exists
 from ledgerflow.sources import landing as src
 from ledgerflow.sources import schemas
@@ -108,7 +108,7 @@ def load_complete_objects(batch: DataFrame, paths: StreamLoadPaths, prefix: str)
     pending = registry.join(loaded.select("object_key"), "object_key", "left_anti")
     staged = _read_or_empty(spark, paths.staged_lines, schemas.LANDING_LINES)
     landed = (
-        staged.join(checked_broadcast(pending.select("object_key")), "object_key")
+        staged.join(pending.select("object_key"), "object_key")
         .groupBy("object_key")
         .agg(F.sum(F.octet_length("line") + 1).alias("landed_bytes"))
     )
@@ -121,7 +121,7 @@ def load_complete_objects(batch: DataFrame, paths: StreamLoadPaths, prefix: str)
         return
     usable = complete.filter(~F.col("skipped")).select("object_key")
     if usable.limit(1).count() > 0:
-        new_lines = staged.join(checked_broadcast(usable), "object_key")
+        new_lines = staged.join(usable, "object_key")
         append_unseen(new_lines, paths.raw, ["object_key", "line_no"], [F.col("line")])
         update_table(spark, paths, usable)
     append_unseen(complete, paths.loaded, ["object_key"], [F.col("skipped")])
@@ -130,7 +130,7 @@ def load_complete_objects(batch: DataFrame, paths: StreamLoadPaths, prefix: str)
 def update_table(spark: SparkSession, paths: StreamLoadPaths, usable: DataFrame) -> None:
     """Add newly loaded objects to the stacked table, rewriting it only when the schema changes."""
     raw = spark.read.parquet(paths.raw)
-    new_raw = raw.join(checked_broadcast(usable), "object_key")
+    new_raw = raw.join(usable, "object_key")
     new_heads = src.headers(new_raw, usable)
     append_unseen(object_column_stats(new_heads, new_raw), paths.object_stats, ["object_key", "column_name"], [F.col("position")])
     schema = stacked_schema(spark.read.parquet(paths.object_stats))

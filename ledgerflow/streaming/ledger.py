@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as ops
-from ledgerflow.session import checked_broadcast, checkpointed
+from ledgerflow.session import checkpointed
 from ledgerflow.sinks.files import append_unseen, path_exists
 from ledgerflow.sources import ledger as src
 from ledgerflow.sources import schemas
@@ -67,7 +67,7 @@ def apply_files(batch: DataFrame, paths: LedgerStreamPaths, root: str = src.LEDG
     append_unseen(contract, paths.contract, ["file_path"], [F.col("lines").desc()])
     append_unseen(ops.contract_failures(contract), paths.quarantine, ["file_path"], [F.col("lines").desc()])
 
-    valid = checked_broadcast(contract.filter("ok").select("file_path"))
+    valid = contract.filter("ok").select("file_path")
     rows = lines.join(valid, "file_path").withColumn("batch_seq", F.lit(None).cast("int"))
     new_cells = ops.file_cells(rows).drop("batch_seq")
     append_unseen(new_cells, paths.cells, ["file_path", "name", "account_id", "value_date"], [F.col("amount").desc()])
@@ -82,7 +82,7 @@ def refresh_balances(spark: SparkSession, paths: LedgerStreamPaths) -> None:
     ordered = checkpointed(ops.order_batches(ops.select_batches(contract)))
     if ordered.filter(F.col("kind") == "opening").limit(1).count() == 0:
         return
-    seq = checked_broadcast(ordered.select("file_path", "batch_seq"))
+    seq = ordered.select("file_path", "batch_seq")
     cells = spark.read.parquet(paths.cells).join(seq, "file_path")
     merged = checkpointed(ops.merge_latest(cells))
     dates = ops.calendar_ranks(merged)
@@ -116,7 +116,7 @@ def earliest_change(spark: SparkSession, paths: LedgerStreamPaths, ordered: Data
     before = spark.read.parquet(paths.ordered).select("file_path")
     now = ordered.select("file_path")
     changed = before.join(now, "file_path", "left_anti").unionByName(now.join(before, "file_path", "left_anti"))
-    touched = spark.read.parquet(paths.cells).join(checked_broadcast(changed), "file_path")
+    touched = spark.read.parquet(paths.cells).join(changed, "file_path")
     old_merged = spark.read.parquet(paths.merged)
     old_dates = {r.value_date for r in old_merged.select("value_date").distinct().collect()}
     if not old_dates.issubset(set(dates)):

@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 
 from ledgerflow.operators import ledger as ops
-from ledgerflow.plans.ledger import LedgerRun
+from ledgerflow.plans.ledger import LedgerRun, ledger_run
 from ledgerflow.sources.ledger import TooFewFilesError
 from tests.builders import MOVEMENT_HEADER, OPENING_HEADER, golden_ledger, ledger_tables
+from tests.test_plans import plan_of
 
 D = dt.date
 
@@ -36,7 +37,7 @@ def test_golden_ledger(spark):
 
 def test_golden_report_is_wide_and_ordered(spark):
     run = LedgerRun(*golden_ledger(spark))
-    report = ops.balance_report(run.balances, [D(2022, 4, 1), D(2022, 4, 2), D(2022, 4, 3), D(2022, 4, 4)])
+    report = ops.balance_report(run.spans, run.dates, [D(2022, 4, 1), D(2022, 4, 2), D(2022, 4, 3), D(2022, 4, 4)])
     rows = report.collect()
     assert [r.name for r in rows] == ["Ana", "Bia", "Caio", "Davi"]
     assert rows[0].d_20220401 == 100.0 and rows[0].d_20220404 is None
@@ -60,7 +61,7 @@ def test_arrival_order_differs_from_calendar(spark):
     run = LedgerRun(files, entries)
     calendar = table(run.balances, "value_date", "amount")
     assert calendar == {D(2022, 4, 28): 1, D(2022, 4, 29): 4, D(2022, 4, 30): 2, D(2022, 5, 1): 3}
-    arrival = ops.fill_forward(run.merged, ops.arrival_ranks(run.cells), keep_order=True)
+    arrival = ops.fill_forward(run.merged, ops.arrival_order(run.cells), keep_order=True)
     order = {r.value_date: r.date_order for r in arrival.collect()}
     assert order == {D(2022, 4, 28): 1, D(2022, 5, 1): 2, D(2022, 4, 30): 3, D(2022, 4, 29): 4}
 
@@ -173,3 +174,27 @@ def test_filling_twice_changes_nothing(spark):
 
 def _by_name_date(row):
     return (row.name, row.value_date)
+
+
+def test_amount_too_wide_for_its_type_fails_with_the_file_name(spark):
+    path = "ledger/a/movimentacao_dia_02_04_2022.txt"
+    files, entries = ledger_tables(spark, {
+        "ledger/a/tabela_saldo_inicial.txt": (OPENING_HEADER, ["Ana;1;1.00;01/04/2022"]),
+        path: (MOVEMENT_HEADER, ["Ana;1;12345678901234567.00;02/04/2022"]),
+    })
+    with pytest.raises(Exception, match=path):
+        LedgerRun(files, entries).balances.collect()
+    with pytest.raises(Exception, match=path):
+        LedgerRun(files, entries).rows.collect()
+
+
+def test_id_followed_by_a_line_break_is_bad(spark):
+    files, entries = ledger_tables(spark, {"ledger/a/tabela_saldo_inicial.txt": (OPENING_HEADER, ["Ana;12\n;1.00;01/04/2022"])})
+    assert [r.bad_fields for r in ops.bad_lines(LedgerRun(files, entries).lines).collect()] == [["cpf"]]
+
+
+def test_ledger_lines_are_scanned_once(spark, data_root):
+    run = ledger_run(spark, f"{data_root}/sf0.001")
+    assert plan_of(run.line_cells).count("ledger_entries") == 0
+    for stage in (run.contract, run.merged, run.balances):
+        assert "ledger_entries" not in plan_of(stage)
