@@ -71,49 +71,59 @@ def latest_snapshot(screens: DataFrame, suffix: str = ".csv") -> DataFrame:
 
 
 def upsert_listings(screens: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Merge snapshots, in arrival order, into a listing table keyed by symbol.
+    """Merge snapshots into a listing table keyed by symbol; ``current`` is the table so far (or None).
 
-    ``current`` is the table so far (or None); it carries ``applied_no``, the arrival number of the
-    last snapshot applied. Snapshots at or before that number are ignored, so re-applying one changes
-    nothing. All new snapshots are folded in one aggregate per symbol, then merged with the table by
-    symbol: name and cap come from the newest snapshot holding the symbol, ``first_seen_at`` is kept,
-    ``last_seen_at`` moves forward, and ``active`` marks presence in the newest applied snapshot.
+    Each symbol keeps the name and cap of the newest snapshot that holds it, by modification time, then
+    path, and ``last_path`` names that snapshot. So the outcome is the same whether snapshots come one by
+    one, all at once, late or repeatedly. ``active`` marks presence in the newest snapshot of all.
     """
-    order = ordered_snapshots(screens)
-    done = 0 if current is None else (current.agg(F.max("applied_no")).first()[0] or 0)
-    fresh = screens.join(order.filter(F.col("snapshot_no") > done), ["snapshot_path", "snapshot_modified_at"])
-    newest = order.agg(F.max("snapshot_no")).first()[0] or done
-    folded = fresh.groupBy("symbol").agg(
-        F.max_by("name", "snapshot_no").alias("name"),
-        F.max_by("market_cap", "snapshot_no").alias("market_cap"),
-        F.min("snapshot_modified_at").alias("first_seen_at"),
-        F.max("snapshot_modified_at").alias("last_seen_at"),
-        F.max("snapshot_no").alias("last_no"),
-    )
-    if current is None:
-        merged = folded
-    else:
-        old = current.alias("old")
-        new = folded.alias("new")
-        took = F.col("new.symbol").isNotNull()
-        merged = old.join(new, F.col("old.symbol") == F.col("new.symbol"), "full").select(
-            F.coalesce("new.symbol", "old.symbol").alias("symbol"),
-            F.when(took, F.col("new.name")).otherwise(F.col("old.name")).alias("name"),
-            F.when(took, F.col("new.market_cap")).otherwise(F.col("old.market_cap")).alias("market_cap"),
-            F.coalesce("old.first_seen_at", "new.first_seen_at").alias("first_seen_at"),
-            F.when(took, F.col("new.last_seen_at")).otherwise(F.col("old.last_seen_at")).alias("last_seen_at"),
-            F.when(took, F.col("new.last_no")).otherwise(F.col("old.last_no")).alias("last_no"),
+    rows = screens.select(
+        "symbol",
+        F.struct("name", "market_cap").alias("listing"),
+        F.col("snapshot_modified_at").alias("first_seen_at"),
+        F.struct(F.col("snapshot_modified_at").alias("at"), F.col("snapshot_path").alias("path")).alias("seen"),
+    )
+    if current is not None:
+        stored = F.struct(F.col("last_seen_at").alias("at"), F.col("last_path").alias("path"))
+        rows = rows.unionByName(
+            current.select("symbol", F.struct("name", "market_cap").alias("listing"), "first_seen_at", stored.alias("seen"))
         )
+    newest = rows.agg(F.max("seen").alias("newest"))
+    merged = rows.groupBy("symbol").agg(
+        F.max_by("listing", "seen").alias("listing"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("seen").alias("seen"),
+    )
+    merged = merged.join(newest.select("newest", F.lit(True).alias("active")), merged["seen"] == newest["newest"], "left")
     return merged.select(
         "symbol",
-        "name",
-        "market_cap",
+        "listing.name",
+        "listing.market_cap",
         "first_seen_at",
-        "last_seen_at",
-        (F.col("last_no") == F.lit(newest)).alias("active"),
-        "last_no",
-        F.lit(newest).cast("int").alias("applied_no"),
+        F.col("seen.at").alias("last_seen_at"),
+        F.coalesce("active", F.lit(False)).alias("active"),
+        F.col("seen.path").alias("last_path"),
+    )
+
+
+def listing_cap_moves(screens: DataFrame) -> DataFrame:
+    """Per symbol, the largest change of market cap between snapshots in a row that know its cap."""
+    in_order = Window.partitionBy("symbol").orderBy("snapshot_modified_at", "snapshot_path")
+    known = screens.filter("market_cap is not null")
+    moves = known.select(
+        "symbol",
+        F.lag("snapshot_path").over(in_order).alias("from_snapshot"),
+        F.col("snapshot_path").alias("to_snapshot"),
+        F.lag("market_cap").over(in_order).alias("old_cap"),
+        F.col("market_cap").alias("new_cap"),
+        F.row_number().over(in_order).alias("place"),
+    ).filter("place > 1")
+    moves = moves.withColumn("cap_change", F.col("new_cap") - F.col("old_cap"))
+    columns = ["from_snapshot", "to_snapshot", "old_cap", "new_cap", "cap_change"]
+    largest = moves.groupBy("symbol").agg(
+        F.max_by(F.struct(*columns), F.struct(F.abs("cap_change"), "place")).alias("move")
     )
+    return screens.select("symbol").distinct().join(largest, "symbol", "left").select("symbol", *[f"move.{c}" for c in columns])
 
 
 def listing_tier_history(screens: DataFrame) -> DataFrame:

@@ -197,45 +197,49 @@ def return_quantiles_approx(returns: DataFrame) -> DataFrame:
 def return_correlation(returns: DataFrame, coins: list[str], min_days: int = 30) -> DataFrame:
     """Pearson correlation of daily returns for every pair of the given coins.
 
-    ``coins`` is a short, bounded list. Returns are pivoted to one row per date and one column per
-    coin, then a single aggregate computes every pair's correlation and common-day count; no pair
-    rows are generated per date. A constant side gives a null correlation.
+    ``coins`` is a short list, so a date has few pairs: returns are joined with themselves by date and
+    grouped by pair. A side that is constant over the common days gives a null correlation.
     """
-    coins = sorted(coins)
-    spark = returns.sparkSession
-    if len(coins) < 2:
-        return spark.createDataFrame([], "coin_a string, coin_b string, common_days int, correlation double")
-    alias = {c: f"c{i}" for i, c in enumerate(coins)}
-    wide = (
-        returns.filter((F.col("asset_class") == "crypto") & F.col("symbol").isin(coins))
-        .groupBy("quote_date")
-        .pivot("symbol", coins)
-        .agg(F.first("daily_return"))
-    )
-    wide = wide.select("quote_date", *[F.col(f"`{c}`").alias(alias[c]) for c in coins])
-    pairs = [(a, b) for i, a in enumerate(coins) for b in coins[i + 1 :]]
-    aggs = []
-    for n, (a, b) in enumerate(pairs):
-        x, y = F.col(alias[a]), F.col(alias[b])
-        aggs.append(F.count(F.when(x.isNotNull() & y.isNotNull(), F.lit(1))).alias(f"n{n}"))
-        aggs.append(F.corr(x, y).alias(f"r{n}"))
-    stats = wide.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("coin_a"),
-                F.lit(b).alias("coin_b"),
-                F.col(f"n{n}").cast("int").alias("common_days"),
-                F.col(f"r{n}").alias("correlation"),
-            )
-            for n, (a, b) in enumerate(pairs)
-        ]
+    own = returns.filter((F.col("asset_class") == "crypto") & F.col("symbol").isin(coins) & F.col("daily_return").isNotNull())
+    a = own.select("quote_date", F.col("symbol").alias("coin_a"), F.col("daily_return").alias("x"))
+    b = own.select("quote_date", F.col("symbol").alias("coin_b"), F.col("daily_return").alias("y"))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    pairs = a.join(b, "quote_date").filter("coin_a < coin_b").groupBy("coin_a", "coin_b")
+    pairs = pairs.agg(F.count(F.lit(1)).cast("int").alias("common_days"), F.when(varies, correlation).alias("correlation"))
+    return pairs.filter(F.col("common_days") >= min_days)
+
+
+def market_index(returns: DataFrame, base: float = 100.0) -> DataFrame:
+    """Daily equal-weighted index of each asset class, from the mean return of its assets.
+
+    The level is a running product over the dates of a class. A mean return of -1 takes it to 0 for good.
+    """
+    days = returns.filter("daily_return is not null").groupBy("asset_class", "quote_date")
+    days = days.agg(F.count(F.lit(1)).alias("assets"), F.avg("daily_return").alias("mean_return"))
+    upto = Window.partitionBy("asset_class").orderBy("quote_date").rowsBetween(Window.unboundedPreceding, 0)
+    growth = 1 + F.col("mean_return")
+    level = F.exp(F.sum(F.when(growth > 0, F.log(growth)).otherwise(0.0)).over(upto))
+    lost = F.max(growth <= 0).over(upto)
+    return days.withColumn("index_level", F.when(lost, 0.0).otherwise(base * level))
+
+
+def refetch_stats(history: DataFrame) -> DataFrame:
+    """Per asset and month: days with a quote, days fetched more than once, and those whose close changed.
+
+    A day's first and latest fetch are reduced to one row per day before months are counted.
+    """
+    fetches = history.groupBy(*DAY_KEY, "fetched_at").agg(F.max("close").alias("close"))
+    days = fetches.groupBy(*DAY_KEY).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min_by(F.struct("close"), "fetched_at").alias("first"),
+        F.max_by(F.struct("close"), "fetched_at").alias("latest"),
     )
-    return (
-        stats.select(F.explode(rows).alias("p"))
-        .select("p.*")
-        .filter(F.col("common_days") >= min_days)
-        .withColumn("correlation", F.when(~F.isnan("correlation"), F.col("correlation")))
+    changed = (F.col("fetches") > 1) & ~F.col("first.close").eqNullSafe(F.col("latest.close"))
+    return days.groupBy(*ASSET, F.date_format("quote_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("fetches") > 1).alias("refetched_days"),
+        F.count_if(changed).alias("changed_days"),
     )
 
 
@@ -310,10 +314,10 @@ def missing_quotes(assets: DataFrame, quote_days: DataFrame, trading_days: DataF
     )
     listed = assets.select(*ASSET).distinct()
     bounds = listed.join(window, listed["asset_class"] == window["market"]).select(*ASSET, "lo", "hi")
-    pos = positions
+    inside = quote_days.select(*DAY_KEY).filter(F.col("quote_date").between(F.lit(start), F.lit(end)))
     present = (
-        quote_days.select(*DAY_KEY)
-        .join(pos, (quote_days["asset_class"] == pos["market"]) & (quote_days["quote_date"] == pos["trade_date"]))
+        inside.join(listed, ASSET, "left_semi")
+        .join(positions, (F.col("asset_class") == F.col("market")) & (F.col("quote_date") == F.col("trade_date")))
         .select(*ASSET, "position")
         .distinct()
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as ops
 from ledgerflow.operators import ledger_reports as reports
-from ledgerflow.session import checkpointed, configure, run_folder
+from ledgerflow.session import checkpointed, configure, run_folder, stages_dropped_after
 from ledgerflow.sources import ledger as src
 from ledgerflow.sources.tables import read_table
 
@@ -118,8 +118,9 @@ def write_balances(run: LedgerRun, target: str) -> DataFrame:
     written whole and read back.
     """
     spark = run.files.sparkSession
-    ops.contract_failures(run.contract).write.mode("overwrite").parquet(f"{target}/quarantine_files")
-    run.balances.write.mode("overwrite").parquet(f"{target}/balances")
+    with stages_dropped_after(spark):
+        ops.contract_failures(run.contract).write.mode("overwrite").parquet(f"{target}/quarantine_files")
+        run.balances.write.mode("overwrite").parquet(f"{target}/balances")
     return spark.read.parquet(f"{target}/balances")
 
 

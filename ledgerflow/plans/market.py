@@ -86,6 +86,11 @@ def upsert_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def listing_cap_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stock's largest change of market cap from one snapshot to the next."""
+    return lst.listing_cap_moves(_table(spark, sf_dir, "stock_screens"))
+
+
 def listing_tier_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lst.listing_tier_history(_table(spark, sf_dir, "stock_screens"))
 
@@ -178,13 +183,21 @@ def return_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quote_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return qt.quote_gaps(qt.clean_quotes(_table(spark, sf_dir, "quote_history")), _table(spark, sf_dir, "trading_days"))
+    return qt.quote_gaps(_table(spark, sf_dir, "quote_history"), _table(spark, sf_dir, "trading_days"))
 
 
 def quote_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return qt.quote_coverage(
-        qt.clean_quotes(_table(spark, sf_dir, "quote_history")), _table(spark, sf_dir, "trading_days")
-    )
+    return qt.quote_coverage(_table(spark, sf_dir, "quote_history"), _table(spark, sf_dir, "trading_days"))
+
+
+def market_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily equal-weighted index of stocks and of coins."""
+    return qt.market_index(qt.daily_returns(_gold(spark, sf_dir)))
+
+
+def quote_refetch_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often days were fetched again, and with what effect on the close."""
+    return qt.refetch_stats(_table(spark, sf_dir, "quote_history"))
 
 
 def tracked_assets(screens: DataFrame, coins: DataFrame) -> DataFrame:
@@ -231,8 +244,8 @@ def append_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the delivery batches to an empty RAW table; overlapping and repeated batches add nothing."""
     target = run_folder(spark, "append_raw")
     for batch in raw_batches(_table(spark, sf_dir, "quote_history").select(*qt.QUOTE_COLUMNS)):
-        append_unseen(batch, target, RAW_KEY, raw_order())
-    return spark.read.parquet(target)
+        append_unseen(with_year_month(batch), target, RAW_KEY, raw_order(), partition_by=["year", "month"])
+    return spark.read.parquet(target).select(*qt.QUOTE_COLUMNS)
 
 
 def with_year_month(df: DataFrame) -> DataFrame:

@@ -49,15 +49,13 @@ def work_root(spark: SparkSession) -> str:
     setting gets a fresh folder of its own; a cluster session without it is an error, because a
     machine-local folder is not visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="ledgerflow-")
-    spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -75,11 +73,33 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, "stage")
+    for made in _open_scopes:
+        made.append(path)
     with case_sensitive_names(spark):
         df.write.parquet(path)
         return spark.read.parquet(path)
 
 
+_open_scopes: list[list[str]] = []
+
+
+@contextmanager
+def stages_dropped_after(spark: SparkSession):
+    """Remove the stages that :func:`checkpointed` stores inside the block once the block ends.
+
+    For jobs whose result is a written table: nothing that outlives the block may read the stages.
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.pop()
+        for path in made:
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 @contextmanager
 def case_sensitive_names(spark: SparkSession):
     """Match column names case-sensitively while the block runs, then restore the setting.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import landing as ops
-from ledgerflow.session import case_sensitive_names, checkpointed
+from ledgerflow.session import case_sensitive_names, checkpointed, stages_dropped_after
 from ledgerflow.sinks.files import append_unseen, path_exists
 from ledgerflow.sources import landing as src
 from ledgerflow.sources import schemas
@@ -97,12 +97,16 @@ def typed_rows(lines: DataFrame, heads: DataFrame, schema: list[tuple[str, str]]
     )
 
 
-def load_complete_objects(batch: DataFrame, paths: StreamLoadPaths, prefix: str) -> None:
-    """Handle one micro-batch of listed objects; replaying it changes nothing."""
-    spark = batch.sparkSession
+def register_objects(batch: DataFrame, paths: StreamLoadPaths, prefix: str) -> None:
+    """Note the objects of one micro-batch of the listing; replaying it changes nothing."""
     listed = src.objects_under(batch, prefix).select("object_key", "size_bytes", "skipped")
     append_unseen(listed, paths.registry, ["object_key"], [F.col("size_bytes").desc()])
 
+
+def load_complete_objects(spark: SparkSession, paths: StreamLoadPaths) -> None:
+    """Load every noted object whose lines are all in and that is not loaded yet."""
+    if not path_exists(spark, paths.registry):
+        return
     registry = spark.read.parquet(paths.registry)
     loaded = _read_or_empty(spark, paths.loaded, "object_key string, skipped boolean")
     pending = registry.join(loaded.select("object_key"), "object_key", "left_anti")
@@ -148,7 +152,7 @@ class _ObjectHandler:
         self.prefix = prefix
 
     def __call__(self, batch: DataFrame, _epoch: int) -> None:
-        load_complete_objects(batch, self.paths, self.prefix)
+        register_objects(batch, self.paths, self.prefix)
 
 
 def landing_stream_load(
@@ -166,6 +170,8 @@ def landing_stream_load(
     )
     objects = file_stream(spark, objects_source, schemas.LANDING_OBJECTS, max_files_per_trigger)
     run_until_caught_up(for_each_batch(objects, _ObjectHandler(paths, prefix)), f"{paths.checkpoints}/objects")
+    with stages_dropped_after(spark):
+        load_complete_objects(spark, paths)
 
 
 def read_loaded_table(spark: SparkSession, paths: StreamLoadPaths) -> DataFrame:

@@ -1,133 +1,56 @@
 """Keep the ledger balance table current as files land.
 
-Two streams run from one checkpoint folder. The line stream is copied into a staged-lines table by
-the file sink (exactly once per micro-batch). The file-listing stream drives the ledger: a listed
-file is taken as complete, as object stores list a file only once it is fully written.
-
-Per micro-batch of new files:
-
-1. tag and validate the new files against the contract; failing files go to the quarantine table;
-2. pre-aggregate the new valid files' lines into per-file cells (the costly pass over lines runs
-   once per file, ever) and append them to the cell store;
-3. choose the files again (one per date, greatest path; a re-sent file can replace an older one),
-   merge the chosen files' cells and fill the grid;
-4. rewrite the balance table, partitioned by value month, only from the month of the earliest date
-   whose cells changed; a new series, a vanished date or a first run rewrites it whole;
-5. register the files last, so a replay after a failure redoes the batch.
-
-Stores are appended by key, so replaying a batch adds nothing twice.
+The listing and the lines arrive as two streams, in any order and over any number of rounds. Each
+micro-batch of lines is reduced to cells (sums, maxima and counts per file, account and date) and
+stored in a folder of its own, so lines are read once and a replayed batch replaces itself. Once both
+streams have caught up, the files are validated and chosen anew from the cells, which are far fewer
+than the lines, and the balance table is replaced. A file that turns out faulty later, a re-sent file
+and a late correction therefore count as if everything had come at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as ops
-from ledgerflow.session import checkpointed
-from ledgerflow.sinks.files import append_unseen, path_exists
+from ledgerflow.plans.ledger import LedgerRun, write_balances
+from ledgerflow.session import checkpointed, stages_dropped_after
+from ledgerflow.sinks.files import path_exists
 from ledgerflow.sources import ledger as src
 from ledgerflow.sources import schemas
 from ledgerflow.streaming.common import file_stream, for_each_batch, run_until_caught_up
 
-MONTH = "value_month"
-
 
 class LedgerStreamPaths:
-    """Folders of one ledger stream: state tables under ``state`` and the balance table ``table``."""
+    """Folders of one ledger stream: its state below ``state``, the balance table below ``target``."""
 
-    def __init__(self, state: str, table: str):
-        self.staged_entries = f"{state}/staged_entries"
-        self.registry = f"{state}/registry"
-        self.contract = f"{state}/contract"
-        self.quarantine = f"{state}/quarantine"
+    def __init__(self, state: str, target: str):
+        self.listing = f"{state}/listing"
         self.cells = f"{state}/cells"
-        self.ordered = f"{state}/ordered"
-        self.merged = f"{state}/merged"
         self.checkpoints = f"{state}/checkpoints"
-        self.table = table
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-
-
-def apply_files(batch: DataFrame, paths: LedgerStreamPaths, root: str = src.LEDGER_ROOT) -> None:
-    """Handle one micro-batch of listed files; replaying it changes nothing."""
-    spark = batch.sparkSession
-    registry = _read_or_empty(spark, paths.registry, schemas.LEDGER_FILES)
-    fresh = batch.dropDuplicates(["file_path"]).join(registry.select("file_path"), "file_path", "left_anti")
-    if fresh.limit(1).count() == 0:
-        return
-
-    entries = _read_or_empty(spark, paths.staged_entries, schemas.LEDGER_ENTRIES)
-    tags = checkpointed(src.tag_batches(fresh, root))
-    lines = src.typed_lines(tags, entries)
-    contract = checkpointed(ops.check_contract(tags, fresh, lines))
-    append_unseen(contract, paths.contract, ["file_path"], [F.col("lines").desc()])
-    append_unseen(ops.contract_failures(contract), paths.quarantine, ["file_path"], [F.col("lines").desc()])
-
-    valid = contract.filter("ok").select("file_path")
-    rows = lines.join(valid, "file_path").withColumn("batch_seq", F.lit(None).cast("int"))
-    new_cells = ops.file_cells(rows).drop("batch_seq")
-    append_unseen(new_cells, paths.cells, ["file_path", "name", "account_id", "value_date"], [F.col("amount").desc()])
-
-    refresh_balances(spark, paths)
-    append_unseen(fresh.select("file_path", "modified_at", "header"), paths.registry, ["file_path"], [F.col("modified_at").desc()])
-
-
-def refresh_balances(spark: SparkSession, paths: LedgerStreamPaths) -> None:
-    """Re-merge the chosen files' cells and rewrite the balance table from the earliest changed date."""
-    contract = spark.read.parquet(paths.contract)
-    ordered = checkpointed(ops.order_batches(ops.select_batches(contract)))
-    if ordered.filter(F.col("kind") == "opening").limit(1).count() == 0:
-        return
-    seq = ordered.select("file_path", "batch_seq")
-    cells = spark.read.parquet(paths.cells).join(seq, "file_path")
-    merged = checkpointed(ops.merge_latest(cells))
-    dates = ops.calendar_ranks(merged)
-    balances = ops.fill_forward(merged, dates)
-
-    earliest = earliest_change(spark, paths, ordered, merged, dates)
-    by_month = balances.withColumn(MONTH, F.date_format("value_date", "yyyy-MM")).repartition(MONTH)
-    if earliest == "all":
-        by_month.write.mode("overwrite").partitionBy(MONTH).parquet(paths.table)
-    elif earliest is not None:
-        (
-            by_month.filter(F.col("value_date") >= F.trunc(F.lit(earliest), "month"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(paths.table)
-        )
-    merged.write.mode("overwrite").parquet(paths.merged)
-    ordered.write.mode("overwrite").parquet(paths.ordered)
-
-
-def earliest_change(spark: SparkSession, paths: LedgerStreamPaths, ordered: DataFrame, merged: DataFrame, dates: list):
-    """The earliest value date whose carried values may differ from the stored table.
-
-    Only files that entered or left the chosen set can change cells; the carried values of dates
-    before their earliest cell stay as they are. Returns ``"all"`` when the table must be rewritten
-    whole and None when nothing changed.
+        self.target = target
+
+
+def store_cells(batch: DataFrame, epoch: int, paths: LedgerStreamPaths, root: str) -> None:
+    """Reduce one micro-batch of lines; a replay overwrites what the batch stored before."""
+    ops.line_cells(src.typed_values(batch, root)).write.mode("overwrite").parquet(f"{paths.cells}/epoch={epoch}")
+
+
+def refresh_balances(spark: SparkSession, paths: LedgerStreamPaths, root: str) -> bool:
+    """Replace the balance table from all cells and files so far.
+
+    Returns False, and leaves the table as it is, while too few files or no valid opening file are in.
     """
-    if not (path_exists(spark, paths.merged) and path_exists(spark, paths.ordered) and path_exists(spark, paths.table)):
-        return "all"
-    before = spark.read.parquet(paths.ordered).select("file_path")
-    now = ordered.select("file_path")
-    changed = before.join(now, "file_path", "left_anti").unionByName(now.join(before, "file_path", "left_anti"))
-    touched = spark.read.parquet(paths.cells).join(changed, "file_path")
-    old_merged = spark.read.parquet(paths.merged)
-    old_dates = {r.value_date for r in old_merged.select("value_date").distinct().collect()}
-    if not old_dates.issubset(set(dates)):
-        return "all"
-    series = ops.SERIES
-    new_series = merged.select(*series).distinct().join(
-        old_merged.select(*series).distinct(), [merged[c].eqNullSafe(old_merged[c]) for c in series], "left_anti"
-    )
-    if new_series.limit(1).count() > 0:
-        return "all"
-    return touched.agg(F.min("value_date")).first()[0]
+    if not (path_exists(spark, paths.listing) and path_exists(spark, paths.cells)):
+        return False
+    with stages_dropped_after(spark):
+        files = spark.read.schema(schemas.LEDGER_FILES).parquet(paths.listing).dropDuplicates(["file_path"])
+        cells = checkpointed(ops.combined_cells(spark.read.parquet(paths.cells)))
+        try:
+            write_balances(LedgerRun(files, None, root, cells), paths.target)
+        except (src.TooFewFilesError, ops.MissingOpeningFileError):
+            return False
+    return True
 
 
 def daily_balances_stream(
@@ -138,24 +61,15 @@ def daily_balances_stream(
     root: str = src.LEDGER_ROOT,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Run both streams until they have caught up with the landed files."""
-    entries = file_stream(spark, entries_source, schemas.LEDGER_ENTRIES, max_files_per_trigger)
-    run_until_caught_up(
-        entries.writeStream.format("parquet").option("path", paths.staged_entries), f"{paths.checkpoints}/entries"
-    )
+    """Take in all landed files and lines, then bring the balance table up to date."""
     files = file_stream(spark, files_source, schemas.LEDGER_FILES, max_files_per_trigger)
-    run_until_caught_up(for_each_batch(files, _FileHandler(paths, root)), f"{paths.checkpoints}/files")
-
-
-class _FileHandler:
-    def __init__(self, paths: LedgerStreamPaths, root: str):
-        self.paths = paths
-        self.root = root
-
-    def __call__(self, batch: DataFrame, _epoch: int) -> None:
-        apply_files(batch, self.paths, self.root)
+    run_until_caught_up(files.writeStream.format("parquet").option("path", paths.listing), f"{paths.checkpoints}/files")
+    entries = file_stream(spark, entries_source, schemas.LEDGER_ENTRIES, max_files_per_trigger)
+    reduce_lines = for_each_batch(entries, lambda batch, epoch: store_cells(batch, epoch, paths, root))
+    run_until_caught_up(reduce_lines, f"{paths.checkpoints}/entries")
+    refresh_balances(spark, paths, root)
 
 
 def read_balances(spark: SparkSession, paths: LedgerStreamPaths) -> DataFrame:
     """The balance table in its published column order."""
-    return spark.read.parquet(paths.table).select(*ops.SERIES, "value_date", "amount")
+    return spark.read.parquet(f"{paths.target}/balances").select(*ops.SERIES, "value_date", "amount")

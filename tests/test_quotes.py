@@ -118,3 +118,28 @@ def test_missing_quotes_equal_brute_force(spark, trading, present, window):
         (s, day(i)) for s in ["A", "B", "C"] for i in trading if lo <= i <= hi and i not in present.get(s, set())
     )
     assert got == expected
+
+
+def test_correlation_with_a_constant_coin_is_null(spark):
+    day = lambda i: dt.date(2023, 1, 1) + dt.timedelta(days=i)
+    rows = [(c, "crypto", day(i), r) for i in range(40) for c, r in (("a", i % 5 / 10), ("b", i % 5 / 5), ("fixed", 0.0))]
+    returns = spark.createDataFrame(rows, "symbol string, asset_class string, quote_date date, daily_return double")
+    got = {(r.coin_a, r.coin_b): r.correlation for r in qt.return_correlation(returns, ["a", "b", "fixed"]).collect()}
+    assert abs(got.pop(("a", "b")) - 1) < 1e-9
+    assert got == {("a", "fixed"): None, ("b", "fixed"): None}
+
+
+def test_refetch_stats_compare_first_and_latest_close(spark):
+    at = lambda h: dt.datetime(2023, 2, 1, h)
+    row = lambda d, close, h: ("S", "stock", dt.date(2023, 1, d), 1.0, 1.0, 1.0, close, 1, at(h))
+    rows = [row(1, 5.0, 1), row(1, 5.0, 1), row(2, 5.0, 1), row(2, 9.0, 2), row(2, 5.0, 3), row(3, None, 1), row(3, 2.0, 2)]
+    got = qt.refetch_stats(quotes(spark, rows)).collect()
+    assert [(r.month, r.days, r.refetched_days, r.changed_days) for r in got] == [("2023-01", 3, 2, 1)]
+
+
+def test_market_index_compounds_mean_returns(spark):
+    day = lambda i: dt.date(2023, 1, i)
+    rows = [("a", "stock", day(1), 0.1), ("b", "stock", day(1), 0.3), ("a", "stock", day(3), -0.5), ("a", "stock", day(2), None)]
+    returns = spark.createDataFrame(rows, "symbol string, asset_class string, quote_date date, daily_return double")
+    got = qt.market_index(returns).orderBy("quote_date").collect()
+    assert [(r.assets, round(r.index_level, 6)) for r in got] == [(2, 120.0), (1, 60.0)]
