@@ -134,7 +134,8 @@ def nearest_vectors(
     count once. With fewer than ``k`` other vectors, all are returned that the visited leaves hold.
 
     The tree is fitted on at most ``sample_rows`` vectors. Its leaves hold about ``leaf_rows`` vectors each, or more where
-    the sample is too small for that many leaves. The number of leaves visited is the smallest at which at most
+    the sample is too small for that many leaves. Neighbouring leaves are compared together, about ``block_rows`` vectors
+    at a time, so a query gets one short list for all of them. The number of leaves visited is the smallest at which at most
     ``calibration_queries`` of the queries find ``recall`` of their true neighbours.
     """
     ids = usable_vectors(embeddings).distinct()
@@ -160,29 +161,35 @@ def nearest_vectors(
     filed = checkpointed(vectors.withColumn("leaf", leaf_of("vector")))
     tests = sources.orderBy(F.xxhash64("query", F.lit(1))).limit(calibration_queries).toPandas()
     visits = _visits_needed(filed, tree, tests, k, recall)
+    shelf_leaves = max(1, round(block_rows * tree.n_leaves / n))
 
     @F.pandas_udf("array<int>")
     def to_visit(vector: pd.Series) -> pd.Series:
-        return pd.Series([leaves_by_promise(tree, q, visits) for q in _matrix(vector)])
+        return pd.Series([np.unique(np.array(leaves_by_promise(tree, q, visits)) // shelf_leaves) for q in _matrix(vector)])
 
     def compare(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(asking):
             return pd.DataFrame({"query": [], "ids": [], "score": []})
-        scores = _matrix(asking["vector"]) @ _matrix(rows["vector"]).T
-        best = _best(scores, k + 1)
-        return pd.DataFrame(
-            {
-                "query": np.repeat(asking["query"].to_numpy(), best.shape[1]),
-                "ids": rows["ids"].to_numpy()[best.ravel()],
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-        )
-
-    blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    rows = filed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")).drop("blocks")
-    asking = sources.withColumn("leaf", F.explode(to_visit("vector"))).join(blocks, "leaf")
-    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    found = rows.groupBy("leaf", "block").cogroup(asking.groupBy("leaf", "block"))
+        vectors, ids, out = _matrix(rows["vector"]).T, rows["ids"].to_numpy(), []
+        for start in range(0, len(asking), 500):
+            part = asking.iloc[start : start + 500]
+            scores = _matrix(part["vector"]) @ vectors
+            best = _best(scores, k + 1)
+            found = {"ids": ids[best.ravel()], "score": np.take_along_axis(scores, best, axis=1).ravel()}
+            out.append(pd.DataFrame({"query": np.repeat(part["query"].to_numpy(), best.shape[1]), **found}))
+        return pd.concat(out)
+
+    # Shelves hold neighbouring leaves. Both sides of a shelf are dealt into parts, and every part meets every other.
+    shelved = filed.withColumn("shelf", F.floor(F.col("leaf") / shelf_leaves).cast("int"))
+    asking = checkpointed(sources.withColumn("shelf", F.explode(to_visit("vector"))))
+    parts = lambda rows, name: rows.groupBy("shelf").agg(F.ceil(F.count("*") / (2 * block_rows)).cast("int").alias(name))
+    sizes = checkpointed(parts(shelved, "row_parts").join(parts(asking, "query_parts"), "shelf"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda column, n: F.pmod(F.xxhash64(column), F.col(n)).cast("int")
+    rows = shelved.join(sizes, "shelf").withColumn("a", own("row", "row_parts")).withColumn("b", every("query_parts"))
+    asking = asking.join(sizes, "shelf").withColumn("b", own("query", "query_parts")).withColumn("a", every("row_parts"))
+    rows, asking = rows.select("shelf", "a", "b", "vector", "ids"), asking.select("shelf", "a", "b", "vector", "query")
+    found = rows.groupBy("shelf", "a", "b").cogroup(asking.groupBy("shelf", "a", "b"))
     found = found.applyInPandas(compare, "query long, ids array<long>, score double")
 
     order = [F.desc("score"), "vec_id"]
