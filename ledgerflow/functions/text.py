@@ -27,3 +27,15 @@ def date_from_parts(day: Column, month: Column, year: Column) -> Column:
 def file_name(path: Column) -> Column:
     """Text after the last ``/`` of a path."""
     return F.substring_index(path, "/", -1)
+
+
+def raw_fields(line: Column, separator: str = ",") -> Column:
+    """The fields of a delimited line as written. A field may be enclosed in ``"``; there the separator is plain text."""
+    field = f'{separator}("(?:[^"]++|"")*+"|[^{separator}]*+)'
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+
+
+def unquoted(field: Column) -> Column:
+    """A field without its enclosing quotes, doubled quotes undone."""
+    enclosed = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(enclosed, F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')).otherwise(field)

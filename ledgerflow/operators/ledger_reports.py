@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ledger import SERIES, TOTAL_TYPE
+from ledgerflow.operators.ledger import AMOUNT_TYPE, SERIES, TOTAL_TYPE
+from ledgerflow.sources.ledger import fitting
 
 # Quantile sketch accuracy: a relative rank error of 1/10000, well inside a 1% bound.
 QUANTILE_ACCURACY = 10_000
@@ -32,6 +33,36 @@ def late_corrections(cells: DataFrame) -> DataFrame:
     )
 
 
+def resent_file_changes(contract: DataFrame, ordered: DataFrame, line_cells: DataFrame) -> DataFrame:
+    """Cells in which a date's kept movement file differs from each valid file that it replaced.
+
+    Both files' cells meet in one group per replaced file and cell, so null names and ids match each other. Only dates
+    with several valid files are read further than the file list.
+    """
+    kept = ordered.filter(F.col("kind") == "movement").select("batch_date", F.col("file_path").alias("kept_path"))
+    valid = contract.filter(F.col("ok") & (F.col("kind") == "movement")).select("batch_date", "file_path")
+    pairs = valid.join(kept, "batch_date").filter(F.col("file_path") != F.col("kept_path"))
+    pairs = pairs.select("batch_date", F.col("file_path").alias("replaced_path"), "kept_path")
+    sides = pairs.select("*", F.explode(F.array("replaced_path", "kept_path")).alias("file_path"))
+    amount = fitting(F.col("total").cast(AMOUNT_TYPE), F.col("too_wide") > 0)
+    is_new = F.col("file_path") == F.col("kept_path")
+    cells = line_cells.join(sides, "file_path").withColumn("amount", amount)
+    compared = cells.groupBy("batch_date", "replaced_path", "kept_path", "name", "account_id", "value_date").agg(
+        F.bool_or(~is_new).alias("was"),
+        F.bool_or(is_new).alias("is"),
+        F.max(F.when(~is_new, F.col("amount"))).alias("old_amount"),
+        F.max(F.when(is_new, F.col("amount"))).alias("new_amount"),
+    )
+    change = (
+        F.when(~F.col("was"), "added")
+        .when(~F.col("is"), "removed")
+        .when(~F.col("old_amount").eqNullSafe(F.col("new_amount")), "changed")
+    )
+    return compared.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "batch_date", "replaced_path", "kept_path", "name", "account_id", "value_date", "change", "old_amount", "new_amount"
+    )
+
+
 def month_end_balances(spans: DataFrame, dates: DataFrame) -> DataFrame:
     """Each series' carried value on the last ledger date of every month that has ledger dates.
 

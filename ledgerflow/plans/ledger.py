@@ -20,6 +20,7 @@ from ledgerflow.operators import ledger as ops
 from ledgerflow.operators import ledger_reports as reports
 from ledgerflow.session import checkpointed, configure, run_folder, stages_dropped_after
 from ledgerflow.sources import ledger as src
+from ledgerflow.sources.files import ledger_tables
 from ledgerflow.sources.tables import read_table
 
 # The first week shown by the wide report, and the audit cut-off of the as-of rebuild.
@@ -124,6 +125,14 @@ def write_balances(run: LedgerRun, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/balances")
 
 
+def balances_from_files(spark: SparkSession, folder: str, target: str, root: str = src.LEDGER_ROOT) -> DataFrame:
+    """The whole job from a folder of delivered text files; writes what :func:`write_balances` does."""
+    configure(spark)
+    with stages_dropped_after(spark):
+        files, entries = ledger_tables(spark, folder, root)
+        return write_balances(LedgerRun(files, entries, root), target)
+
+
 # ---- jobs over a table folder -------------------------------------------------------------------
 
 
@@ -209,6 +218,12 @@ def late_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.late_corrections(ledger_run(spark, sf_dir).cells)
 
 
+def resent_file_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the kept file of a date changed against each valid file it replaced."""
+    run = ledger_run(spark, sf_dir)
+    return reports.resent_file_changes(run.contract, run.ordered, run.line_cells)
+
+
 def series_restatement_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accounts ranked by how much later files restated their cells."""
     return reports.series_restatements(late_corrections(spark, sf_dir))

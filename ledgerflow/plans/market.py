@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import listings as lst
 from ledgerflow.operators import quotes as qt
-from ledgerflow.session import configure, run_folder
+from ledgerflow.session import checkpointed, configure, run_folder
 from ledgerflow.sinks.files import append_unseen, publish_csv, read_published
 from ledgerflow.sources.tables import read_table
 
@@ -248,6 +248,41 @@ def append_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*qt.QUOTE_COLUMNS)
 
 
+def refresh_market(
+    screens: DataFrame, coins: DataFrame, fetched: DataFrame, trading_days: DataFrame, root: str
+) -> DataFrame:
+    """One scheduled run over the store at ``root``; returns one row per listed asset.
+
+    Publishes the stock list, adds the ``fetched`` quotes not yet stored to ``raw`` and ``archive``, and rebuilds the
+    ``gold`` quotes and the ``to_fetch`` list from all stored ones. A repeated run leaves every table as it was.
+    """
+    spark = screens.sparkSession
+    asset = ["symbol", "asset_class", "name", "market_cap"]
+    stocks = refresh_listings_into(screens, root).withColumn("asset_class", F.lit("stock")).select(*asset)
+    top = lst.top_assets(coins, TOP_COINS).drop("symbol").withColumnRenamed("coin_id", "symbol")
+    listed = checkpointed(stocks.unionByName(top.withColumn("asset_class", F.lit("crypto")).select(*asset)))
+    batch = with_year_month(fetched.select(*qt.QUOTE_COLUMNS))
+    for store in ("raw", "archive"):
+        append_unseen(batch, f"{root}/{store}", RAW_KEY, raw_order(), partition_by=["year", "month"])
+    raw = spark.read.parquet(f"{root}/raw")
+    qt.valid_quotes(raw).write.mode("overwrite").parquet(f"{root}/gold")
+    missing = qt.missing_quotes(listed, raw, trading_days, HISTORY_START, HISTORY_END)
+    missing.write.mode("overwrite").parquet(f"{root}/to_fetch")
+    last = spark.read.parquet(f"{root}/gold").groupBy(*qt.ASSET).agg(
+        F.max("quote_date").alias("last_date"), F.max_by("close", "quote_date").alias("last_close")
+    )
+    gaps = spark.read.parquet(f"{root}/to_fetch").groupBy(*qt.ASSET).agg(F.count(F.lit(1)).alias("missing_days"))
+    return listed.join(last, qt.ASSET, "left").join(gaps, qt.ASSET, "left").select(
+        *asset, "last_date", "last_close", F.coalesce("missing_days", F.lit(0)).cast("bigint").alias("missing_days")
+    )
+
+
+def market_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A scheduled market run into an empty store."""
+    tables = [_table(spark, sf_dir, name) for name in ("stock_screens", "coin_markets", "quote_history", "trading_days")]
+    return refresh_market(*tables, run_folder(spark, "market_refresh"))
+
+
 def with_year_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("quote_date")).withColumn("month", F.month("quote_date"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.operators import landing as ops
+from ledgerflow.operators.survey import salaries_by_language
 from ledgerflow.sources import landing as src
 from tests.builders import landing_tables
 
@@ -79,3 +80,24 @@ def test_empty_prefix_fails(spark):
     objects, lines = landing_tables(spark, {P + "z.csv": None})
     with pytest.raises(src.NoUsableObjectError):
         ops.union_by_name(objects, lines)
+
+
+def test_salaries_by_language_count_each_respondent_once(spark):
+    answers = spark.createDataFrame(
+        [
+            (" Brazil ", "Python", "python; SQL ;;", None, 10.0),
+            ("BRAZIL", "SQL", None, "Python", 30.0),
+            ("brazil", "Python", None, None, None),
+            ("", "Python", None, None, 5.0),
+            (None, " ", "Go", None, None),
+            ("Peru", None, None, "", 7.0),
+        ],
+        "country string, main_language string, languages string, languages_1 string, salary_usd double",
+    )
+    got = {tuple(r) for r in salaries_by_language(answers).collect()}
+    assert got == {
+        ("brazil", "python", 3, 2, 20.0),
+        ("brazil", "sql", 2, 2, 20.0),
+        (None, "python", 1, 1, 5.0),
+        (None, "go", 1, 0, None),
+    }

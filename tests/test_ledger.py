@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerflow.operators import ledger as ops
+from ledgerflow.operators.ledger_reports import resent_file_changes
 from ledgerflow.plans.ledger import LedgerRun, ledger_run
 from ledgerflow.sources.ledger import TooFewFilesError
 from tests.builders import MOVEMENT_HEADER, OPENING_HEADER, golden_ledger, ledger_tables
@@ -198,3 +199,31 @@ def test_ledger_lines_are_scanned_once(spark, data_root):
     assert plan_of(run.line_cells).count("ledger_entries") == 0
     for stage in (run.contract, run.merged, run.balances):
         assert "ledger_entries" not in plan_of(stage)
+
+
+def test_resent_file_changes_compare_the_kept_file_with_each_it_replaced(spark):
+    opening = (OPENING_HEADER, ["Ana;1;100.00;01/04/2022"])
+    files, entries = ledger_tables(
+        spark,
+        {
+            "ledger/a/tabela_saldo_inicial.txt": opening,
+            "ledger/a/movimentacao_dia_02_04_2022.txt": (
+                MOVEMENT_HEADER,
+                ["Ana;1;1.00;02/04/2022", "Ana;1;2.00;02/04/2022", "Bia;2;5.00;02/04/2022", ";3;;02/04/2022", "Eva;5;;02/04/2022"],
+            ),
+            "ledger/b/movimentacao_dia_02_04_2022.txt": ("wrong header", ["Ana;1;9.00;02/04/2022"]),
+            "ledger/c/movimentacao_dia_02_04_2022.txt": (
+                MOVEMENT_HEADER,
+                ["Ana;1;3.00;02/04/2022", ";3;4.00;02/04/2022", "Davi;4;0.00;02/04/2022", "Eva;5;;02/04/2022"],
+            ),
+            "ledger/a/movimentacao_dia_03_04_2022.txt": (MOVEMENT_HEADER, ["Ana;1;3.00;03/04/2022"]),
+        },
+    )
+    run = LedgerRun(files, entries)
+    got = resent_file_changes(run.contract, run.ordered, run.line_cells).collect()
+    assert {(r.replaced_path[7], r.kept_path[7]) for r in got} == {("a", "c")}
+    assert {(r.name, r.account_id, r.change, r.old_amount, r.new_amount) for r in got} == {
+        ("Bia", 2, "removed", Decimal("5.00"), None),
+        (None, 3, "changed", None, Decimal("4.00")),
+        ("Davi", 4, "added", None, Decimal("0.00")),
+    }
