@@ -252,22 +252,37 @@ def carried_spans(merged: DataFrame, dates: DataFrame) -> DataFrame:
     return spans.withColumn("previous", F.lag("amount").over(Window.partitionBy(*SERIES).orderBy("start")))
 
 
-def fill_forward(merged: DataFrame, dates: DataFrame | None = None, keep_order: bool = False) -> DataFrame:
+def fill_forward(
+    merged: DataFrame, dates: DataFrame | None = None, keep_order: bool = False, first_order: int = 1
+) -> DataFrame:
     """Complete the series-by-date grid, carrying each series' last non-null value forward.
 
     ``dates`` fixes the grid's dates and their order (calendar order by default). Dates before a
     series' first value are null. The grid is generated from :func:`carried_spans`, not joined, so
-    the work follows the size of the output.
+    the work follows the size of the output. It begins at the date numbered ``first_order``.
     """
     dates = calendar_order(merged) if dates is None else dates
-    spans = carried_spans(merged, dates)
-    begin = F.when(F.col("is_first"), F.lit(1)).otherwise(F.col("start"))
+    spans = carried_spans(merged, dates).filter(F.col("stop") >= first_order)
+    begin = F.greatest(F.when(F.col("is_first"), F.lit(1)).otherwise(F.col("start")), F.lit(first_order))
     grid = spans.select(*SERIES, "amount", "start", F.explode(F.sequence(begin, "stop")).alias("date_order"))
     grid = grid.withColumn("amount", F.when(F.col("date_order") >= F.col("start"), F.col("amount")))
     order = ["date_order"] if keep_order else []
     return grid.join(dates, "date_order").select(*SERIES, "value_date", *order, "amount")
 
 
+def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every series and date of two merged tables: whether each has the cell, and whether they differ there."""
+    sides = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    in_before, in_after = F.bool_or(~F.col("is_after")), F.bool_or("is_after")
+    old = F.max(F.when(~F.col("is_after"), F.col("amount")))
+    new = F.max(F.when(F.col("is_after"), F.col("amount")))
+    return sides.groupBy(*SERIES, "value_date").agg(
+        in_before.alias("before"),
+        in_after.alias("after"),
+        (~old.eqNullSafe(new) | (in_before != in_after)).alias("changed"),
+    )
+
+
 def date_column_name(d) -> str:
     """Wide report column name for a date: ``d_yyyyMMdd``."""
     return "d_" + d.strftime("%Y%m%d")

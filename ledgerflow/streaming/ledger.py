@@ -4,16 +4,20 @@ The listing and the lines arrive as two streams, in any order and over any numbe
 micro-batch of lines is reduced to cells (sums, maxima and counts per file, account and date) and
 stored in a folder of its own, so lines are read once and a replayed batch replaces itself. Once both
 streams have caught up, the files are validated and chosen anew from the cells, which are far fewer
-than the lines, and the balance table is replaced. A file that turns out faulty later, a re-sent file
-and a late correction therefore count as if everything had come at once.
+than the lines. A file that turns out faulty later, a re-sent file and a late correction therefore
+count as if everything had come at once.
+
+The balance table holds a row per series and date and is the largest. It is partitioned by month, and
+only the months from the earliest changed cell on are written again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as ops
-from ledgerflow.plans.ledger import LedgerRun, write_balances
+from ledgerflow.plans.ledger import LedgerRun
 from ledgerflow.session import checkpointed, stages_dropped_after
 from ledgerflow.sinks.files import path_exists
 from ledgerflow.sources import ledger as src
@@ -27,6 +31,8 @@ class LedgerStreamPaths:
     def __init__(self, state: str, target: str):
         self.listing = f"{state}/listing"
         self.cells = f"{state}/cells"
+        self.merged = [f"{state}/merged-0", f"{state}/merged-1"]
+        self.shown = f"{state}/shown"
         self.checkpoints = f"{state}/checkpoints"
         self.target = target
 
@@ -36,8 +42,68 @@ def store_cells(batch: DataFrame, epoch: int, paths: LedgerStreamPaths, root: st
     ops.line_cells(src.typed_values(batch, root)).write.mode("overwrite").parquet(f"{paths.cells}/epoch={epoch}")
 
 
+def write_months(balances: DataFrame, paths: LedgerStreamPaths, mode: str, replace: str = "static") -> None:
+    """Write balances by month; a month of any size is shared among tasks."""
+    (
+        balances.withColumn("month", F.date_format("value_date", "yyyy-MM"))
+        .hint("rebalance", "month")
+        .write.mode(mode)
+        .option("partitionOverwriteMode", replace)
+        .partitionBy("month")
+        .parquet(f"{paths.target}/balances")
+    )
+
+
+def note_shown(spark: SparkSession, paths: LedgerStreamPaths, slot: int | None) -> None:
+    """Note which of the two stored sets of merged cells the table shows; none while it is being changed."""
+    spark.createDataFrame([(slot,)], "slot int").write.mode("overwrite").parquet(paths.shown)
+
+
+def shown_slot(spark: SparkSession, paths: LedgerStreamPaths) -> int | None:
+    """The set of merged cells that the table shows, or None when it is new or a run stopped while changing it."""
+    if not path_exists(spark, paths.shown):
+        return None
+    return spark.read.schema("slot int").parquet(paths.shown).agg(F.max("slot")).first()[0]
+
+
+def update_balances(run: LedgerRun, paths: LedgerStreamPaths) -> None:
+    """Bring the balance table in line with the run's merged cells.
+
+    Values are carried forward only, so months before the earliest changed cell keep their rows. Series that are new
+    get their empty rows there added. The whole table is written when a series or a date is gone, or when a run stopped
+    half-way.
+    """
+    spark = run.merged.sparkSession
+    shown = shown_slot(spark, paths)
+    slot = 0 if shown is None else 1 - shown
+    run.merged.write.mode("overwrite").parquet(paths.merged[slot])
+    if shown is None:
+        write_months(run.balances, paths, "overwrite")
+        note_shown(spark, paths, slot)
+        return
+    cells = checkpointed(ops.changed_cells(spark.read.parquet(paths.merged[shown]), run.merged))
+    has = [F.bool_or("before").alias("before"), F.bool_or("after").alias("after")]
+    first = cells.filter("changed").agg(F.trunc(F.min("value_date"), "month")).first()[0]
+    if first is None:
+        return
+    series = cells.groupBy(*ops.SERIES).agg(*has)
+    gone = series.select("after").unionByName(cells.groupBy("value_date").agg(*has).select("after")).filter("not after")
+    note_shown(spark, paths, None)
+    if gone.limit(1).count() > 0:
+        write_months(run.balances, paths, "overwrite")
+    else:
+        start = run.dates.filter(F.col("value_date") >= F.lit(first)).agg(F.min("date_order")).first()[0]
+        write_months(ops.fill_forward(run.merged, run.dates, first_order=start), paths, "overwrite", "dynamic")
+        if start > 1:
+            earlier = F.explode(F.sequence(F.lit(1), F.lit(start - 1))).alias("date_order")
+            rows = series.filter("not before").select(*ops.SERIES, earlier).join(run.dates, "date_order")
+            amount = F.lit(None).cast(ops.AMOUNT_TYPE).alias("amount")
+            write_months(rows.select(*ops.SERIES, "value_date", amount), paths, "append")
+    note_shown(spark, paths, slot)
+
+
 def refresh_balances(spark: SparkSession, paths: LedgerStreamPaths, root: str) -> bool:
-    """Replace the balance table from all cells and files so far.
+    """Report failing files and update the balance table from all cells and files so far.
 
     Returns False, and leaves the table as it is, while too few files or no valid opening file are in.
     """
@@ -45,11 +111,13 @@ def refresh_balances(spark: SparkSession, paths: LedgerStreamPaths, root: str) -
         return False
     with stages_dropped_after(spark):
         files = spark.read.schema(schemas.LEDGER_FILES).parquet(paths.listing).dropDuplicates(["file_path"])
-        cells = checkpointed(ops.combined_cells(spark.read.parquet(paths.cells)))
+        run = LedgerRun(files, None, root, checkpointed(ops.combined_cells(spark.read.parquet(paths.cells))))
+        ops.contract_failures(run.contract).write.mode("overwrite").parquet(f"{paths.target}/quarantine_files")
         try:
-            write_balances(LedgerRun(files, None, root, cells), paths.target)
+            run.ordered
         except (src.TooFewFilesError, ops.MissingOpeningFileError):
             return False
+        update_balances(run, paths)
     return True
 
 
