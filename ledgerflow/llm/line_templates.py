@@ -39,52 +39,65 @@ def template_nodes(line: str, leading: int, stretches: int, min_tokens: int) ->
     return [xxh3_64_intdigest(node) - 2**63 for node in nodes]
 
 
-def drop_repeated_templates(
-    docs: DataFrame, min_tokens: int = 8, leading: int = 2, stretches: int = 3
-) -> DataFrame:
-    """Return ``docs`` without lines whose template an earlier document has, and the count ``dropped_lines``.
-
-    Documents are ordered by doc_id. Lines of fewer than ``min_tokens`` tokens, and lines mostly made of numbers, carry
-    too little to be told apart and always stay. Lines repeated within one document stay too. Rows repeated in the input
-    count as one document and are treated alike. A null text stays null. All other columns are kept as they are.
-    """
-    text = F.coalesce(docs["text"], F.lit(""))
-    key = F.xxhash64(docs["doc_id"], text).alias("doc_key")
+def shortened_rows(docs: DataFrame, min_tokens: int, leading: int, stretches: int) -> DataFrame:
+    """The rows of ``docs`` as structs ``doc``, their texts without repeated lines, and the count ``dropped_lines``."""
+    text = F.coalesce("text", F.lit(""))
+    key = F.xxhash64("doc_id", text).alias("doc_key")
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
                 (doc_id, doc_key, number, node)
-                for doc_id, doc_key, text in zip(batch["doc_id"].array, batch["doc_key"], batch["text"])
+                for doc_id, doc_key, text in zip(batch["doc_id"], batch["doc_key"], batch["text"])
                 for number, line in enumerate(text.split("\n"))
                 for node in template_nodes(line, leading, stretches, min_tokens)
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "doc_key", "line_no", "node"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "doc_key", "line_no", "node"])
 
-    lines = docs.select("doc_id", key, text.alias("text")).mapInPandas(
-        parse, "doc_id long, doc_key long, line_no int, node long"
+    # Ids travel as text: pandas would turn whole numbers beside a null into floats.
+    lines = docs.select(F.col("doc_id").cast("string"), key, text.alias("text")).mapInPandas(
+        parse, "doc_id string, doc_key long, line_no int, node long"
     )
-    lines = checkpointed(lines.select(F.struct("doc_id", "doc_key").alias("doc"), "line_no", "node"))
+    doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "doc_key").alias("doc")
+    lines = checkpointed(lines.select(doc, "line_no", "node"))
     nodes = lines.groupBy("node").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     shared = checkpointed(nodes.filter("first != last").select("node", "first"))
     later = lines.join(shared, "node").filter("doc != first")
     repeated = later.groupBy("doc.doc_key").agg(F.collect_set("line_no").alias("repeated"))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), key).join(repeated, "doc_key", "left")
+    rows = docs.select(F.struct("*").alias("doc"), key).join(repeated, "doc_key", "left")
     rows = rows.withColumn("lines", F.when(F.col("repeated").isNotNull(), F.split("doc.text", "\n")))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")
     rest = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
-    rows = rows.withColumn("rest", F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(rest))
-    columns = [F.col("rest").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]
-    return rows.select(*columns, F.coalesce(F.size("repeated"), F.lit(0)).alias("dropped_lines"))
+    rest = F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(rest)
+    return rows.select(
+        F.col("doc").withField("text", rest).alias("doc"), F.coalesce(F.size("repeated"), F.lit(0)).alias("dropped_lines")
+    )
 
 
-def documents_without_repeats(docs: DataFrame) -> DataFrame:
+def drop_repeated_templates(
+    docs: DataFrame, min_tokens: int = 8, leading: int = 2, stretches: int = 3
+) -> DataFrame:
+    """Return ``docs`` without lines whose template an earlier document has, and the count ``dropped_lines``.
+
+    Documents are ordered by doc_id. Lines of fewer than ``min_tokens`` tokens, and lines mostly made of numbers, carry
+    too little to be told apart and always stay. Lines repeated within one document stay too. Rows repeated in the input
+    count as one document and are treated alike. A null text stays null. All other columns are kept as they are, but for
+    one named ``dropped_lines``, which is replaced.
+    """
+    rows = shortened_rows(docs, min_tokens, leading, stretches)
+    return rows.select(F.col("doc").dropFields("dropped_lines").alias("doc"), "dropped_lines").select("doc.*", "dropped_lines")
+
+
+def documents_without_repeats(
+    docs: DataFrame, min_tokens: int = 8, leading: int = 2, stretches: int = 3
+) -> DataFrame:
     """The documents without repeated lines, with their own columns; documents with no text left are gone.
 
     ``n_chars``, where the input has it, follows the shorter text.
     """
-    rows = drop_repeated_templates(docs).filter("dropped_lines = 0 or text rlike '[^ \\t-\\r]'")
+    rows = shortened_rows(docs, min_tokens, leading, stretches).filter("dropped_lines = 0 or doc.text rlike '[^ \\t-\\r]'")
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(F.col("dropped_lines") > 0, length).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+        length = F.length("doc.text").cast(docs.schema["n_chars"].dataType)
+        length = F.when(F.col("dropped_lines") > 0, length).otherwise(F.col("doc.n_chars"))
+        rows = rows.select(F.col("doc").withField("n_chars", length).alias("doc"))
+    return rows.select("doc.*")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -215,15 +214,15 @@ def extract_main_text(pages: DataFrame, training_pages: int = 100) -> DataFrame:
     sample = labelled.orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(training_pages)
     model = train([row["html"] for row in sample.collect()])
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for page in batch["html"]:
-                blocks = leaf_blocks(page or "")
-                scores = np.array([model.weights[f].sum() for _, f in blocks])
-                labels = most_likely_labels(scores, model.transitions) if blocks else []
-                texts.append("\n".join(text for (text, _), label in zip(blocks, labels) if label))
-            out = pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
-            yield out.assign(n_chars=[len(t) for t in texts])
-
-    return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string, n_chars long")
+    @F.pandas_udf("string")
+    def extract(pages: pd.Series) -> pd.Series:
+        texts = []
+        for page in pages:
+            blocks = leaf_blocks(page or "")
+            scores = np.array([model.weights[f].sum() for _, f in blocks])
+            labels = most_likely_labels(scores, model.transitions) if blocks else []
+            texts.append("\n".join(text for (text, _), label in zip(blocks, labels) if label))
+        return pd.Series(texts, dtype=object)
+
+    texts = pages.select("page_id", "url", extract("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

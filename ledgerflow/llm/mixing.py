@@ -58,6 +58,19 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None, size:
     return counts.select("mix_source", (F.col("weight") * target / F.col("n")).alias("mix_rate"))
 
 
+def drawn_copies(docs: DataFrame, weights: Mapping[str, float] | None, size: float, seed: int) -> DataFrame:
+    """The copies that :func:`mix_sources` draws, in their order: rows of ``docs`` as structs ``doc``, and ``copy_no``."""
+    rates = checkpointed(repetition_rates(docs, weights, size))
+    source = F.coalesce("source", F.lit(""))
+    u = uniform_hash(F.lit(seed), "doc_id", "text")
+    rows = docs.select(F.struct("*").alias("doc"), source.alias("mix_source"), u.alias("u"))
+    rows = rows.join(rates, "mix_source").withColumn("copies", poisson_count(F.col("mix_rate"), F.col("u")))
+    copies = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(F.expr("array()"))
+    rows = rows.select("doc", "u", F.explode(copies).alias("copy_no"))
+    rows = rows.withColumn("order_key", F.xxhash64(F.lit(seed + 1), "u", "copy_no"))
+    return rows.repartition("order_key").sortWithinPartitions("order_key").select("doc", "copy_no")
+
+
 def mix_sources(
     docs: DataFrame, weights: Mapping[str, float] | None = None, size: float = 1.0, seed: int = 17
 ) -> DataFrame:
@@ -65,23 +78,16 @@ def mix_sources(
 
     ``weights`` maps sources to relative weights; a source that it leaves out gets none. Without it, all sources get
     the same weight. The result has about ``size`` times the input's rows, with the columns of ``docs`` and
-    ``copy_no`` (from 0). A null source is a source named ''. Rows repeated in the input draw the same count. An
-    empty table stays empty.
+    ``copy_no`` (from 0), which replaces a column of that name. A null source is a source named ''. Rows repeated in the
+    input draw the same count. An empty table stays empty.
 
     The order is that of a number hashed for each copy: copies are dealt over all partitions by it and sorted within
     them. Copies of one document go separate ways, and a hot source is spread like any other.
     """
-    rates = checkpointed(repetition_rates(docs, weights, size))
-    source = F.coalesce(docs["source"], F.lit(""))
-    u = uniform_hash(F.lit(seed), docs["doc_id"], docs["text"])
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), source.alias("mix_source"), u.alias("u"))
-    rows = rows.join(rates, "mix_source").withColumn("copies", poisson_count(F.col("mix_rate"), F.col("u")))
-    copies = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(F.expr("array()"))
-    rows = rows.select("doc", "u", F.explode(copies).alias("copy_no"))
-    rows = rows.withColumn("order_key", F.xxhash64(F.lit(seed + 1), "u", "copy_no"))
-    return rows.repartition("order_key").sortWithinPartitions("order_key").select("doc.*", "copy_no")
+    rows = drawn_copies(docs, weights, size, seed)
+    return rows.select(F.col("doc").dropFields("copy_no").alias("doc"), "copy_no").select("doc.*", "copy_no")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents mixed so that every source weighs the same, with their own columns."""
-    return mix_sources(docs).drop("copy_no")
+    return drawn_copies(docs, None, 1.0, 17).select("doc.*")

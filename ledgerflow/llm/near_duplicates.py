@@ -169,16 +169,15 @@ def similar_texts(
     """
     text = F.coalesce("text", F.lit(""))
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordHashes()
         for batch in batches:
-            sets = [shingles(t, n_words, known) for t in batch["text"]]
-            batch["signature"] = [signature(s).tobytes() if len(s) else None for s in sets]
-            yield batch[["doc_id", "text_key", "signature"]].astype({"doc_id": "Int64"})
+            sets = [shingles(t, n_words, known) for t in batch]
+            yield pd.Series([signature(s).tobytes() if len(s) else None for s in sets], dtype=object)
 
-    schema = "doc_id long, text_key string, signature binary"
     keyed = docs.select("doc_id", text.alias("text"), F.md5(text).alias("text_key"))
-    signed = checkpointed(keyed.mapInPandas(sign, schema))
+    signed = checkpointed(keyed.select("doc_id", "text_key", sign("text").alias("signature")))
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("text_id"), F.first("signature").alias("signature"))
     texts = checkpointed(texts)
 
@@ -266,4 +265,4 @@ def _candidate_links(texts: DataFrame, threshold: float, tolerance: float, block
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class of similar documents: the one with the smallest doc_id."""
     others = similar_texts(docs).filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])

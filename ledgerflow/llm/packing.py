@@ -23,7 +23,7 @@ from ledgerflow.session import checkpointed
 
 END_ID = 1
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, local_rank long"
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, part int, local_rank long"
 
 
 @lru_cache(maxsize=2)
@@ -61,17 +61,18 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int) -> DataFram
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.array([*encoder.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), part, seen[len(piece)]))
                     seen[len(piece)] += 1
             names = [c.split()[0] for c in PIECES.split(", ")]
-            out = pd.DataFrame(rows, columns=names)
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    # Ids travel as text: pandas would turn whole numbers beside a null into floats.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def fullest_subset(counts: dict[int, int], capacity: int) -> dict[int, int]:

@@ -73,9 +73,9 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """Statistics and histograms of every text, with the columns ``carry`` of ``docs`` in a struct ``doc``."""
+    """Statistics and histograms of every text, with the columns ``carry`` of ``docs`` ("*": all) in a struct ``doc``."""
     text, lang = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col("lang"), F.lit(""))
-    rows = docs.select(F.struct(*[docs[c] for c in carry]).alias("doc"), text.alias("text"), lang.alias("lang"))
+    rows = docs.select(F.struct(*carry).alias("doc"), text.alias("text"), lang.alias("lang"))
     rows = _with_repeated_words(_with_words(rows))
     rows = rows.select(
         "doc",
@@ -160,4 +160,4 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
-    return assess(docs, docs.columns).filter("kept").select("doc.*")
+    return assess(docs, ["*"]).filter("kept").select("doc.*")

@@ -12,7 +12,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerflow.llm import line_templates, near_duplicates, quality, secrets
+from ledgerflow.llm import line_templates, mixing, near_duplicates, quality, secrets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \n\t ", "ä" * 50_000, "one two three", "x\n" * 3_000]
@@ -127,3 +127,26 @@ def test_operators_take_empty_tables_and_unrelated_columns(spark):
     assert quality.good_documents(odd).columns == odd.columns
     assert line_templates.documents_without_repeats(odd).count() == 3
     assert sorted(r.doc_id or 0 for r in near_duplicates.one_of_each_class(odd).collect()) == [0, 1]
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["doc_id", "text", "lang", "source", "a.b", "dropped_lines", "copy_no", "doc", "u", "kept", "class_id", "lines"]
+    rows = spark.createDataFrame([(i, prose(i, 80), "en", "s", *[7] * 8) for i in range(4)], names)
+    whole = [quality.good_documents, line_templates.documents_without_repeats, near_duplicates.one_of_each_class]
+    for keep in [*whole, mixing.mixed_documents]:
+        got = keep(rows)
+        assert got.columns == names
+        assert all(tuple(r)[4:] == (7,) * 8 for r in got.collect())
+    assert line_templates.drop_repeated_templates(rows).columns.count("dropped_lines") == 1
+    assert mixing.mix_sources(rows).columns.count("copy_no") == 1
+
+
+def test_long_ids_stay_exact_beside_a_null(spark):
+    line = prose(3, 60)
+    ids = [2**60 + 1, 2**60 + 2, None]
+    docs = spark.createDataFrame([(i, line, "en", "s", 1) for i in ids], SCHEMA).coalesce(1)
+    known = set(ids)
+    assert {r.doc_id for r in near_duplicates.similar_texts(docs).collect()} == known
+    assert {r.class_id for r in near_duplicates.similar_texts(docs).collect()} == {2**60 + 1}
+    dropped = {r.doc_id: r.dropped_lines for r in line_templates.drop_repeated_templates(docs).collect()}
+    assert dropped == {None: 0, 2**60 + 1: 1, 2**60 + 2: 1}
