@@ -143,3 +143,14 @@ def test_pipeline_runs_from_documents_to_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     ids = {r.doc_id for r in packed.collect()}
     assert ids and ids <= set(range(40))
+
+
+def test_pipeline_keeps_no_scraps_of_copies_but_all_own_short_lines(spark):
+    lines = [prose(i, 40) for i in range(5)]
+    notice = "this notice stands below many of the pages and is the same on all of them"
+    poem = [f"verse {prose(100 + i, 3)}" for i in range(20)]
+    texts = ["\n".join([*lines, "first end", notice]), "\n".join([*lines, "other end", notice]), "\n".join([*poem, notice])]
+    docs = documents(spark, texts)
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_similar_documents):
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: texts[0], 2: "\n".join(poem)}
