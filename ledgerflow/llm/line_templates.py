@@ -3,7 +3,8 @@
 A line descends a tree of fixed depth: by its number of tokens, then by its leading tokens, then by the stretches of
 text that follow. Fields that vary are generalised on the way: tokens with a digit count as one wildcard, and any one of
 the stretches may differ. Lines that meet in a node share a template. A template that recurs across documents is
-boilerplate or a copied passage; it stays in the first document that has it and is dropped from all others.
+boilerplate or a copied passage; it stays in the first document that has it and is dropped from all others. Lines too
+short or too numeric to generalise are compared on their exact tokens.
 """
 
 from __future__ import annotations
@@ -21,17 +22,21 @@ _DIGIT = re.compile(r"\d")
 
 
 def template_nodes(line: str, leading: int, stretches: int, min_tokens: int) -> list[int]:
-    """The tree nodes of a line: one for each stretch that is left open; none for a line too short to judge."""
+    """The tree nodes of a line: one for each stretch that is left open; none for a blank line.
+
+    A line too short or too numeric to generalise has a single node, made of its exact tokens.
+    """
     from xxhash import xxh3_64_intdigest
 
     tokens = line.split()
     n = len(tokens)
-    if n < min_tokens:
+    if not n:
         return []
+    exact = " ".join(tokens)
     if _DIGIT.search(line):
         tokens = ["*" if _DIGIT.search(t) else t for t in tokens]
-        if tokens.count("*") * 2 > n:
-            return []
+    if n < min_tokens or tokens.count("*") * 2 > n:
+        return [xxh3_64_intdigest(exact) - 2**63]
     lead = f"{n} {' '.join(tokens[:leading])}"
     bounds = [leading + (n - leading) * i // stretches for i in range(stretches + 1)]
     parts = [" ".join(tokens[a:b]) for a, b in zip(bounds, bounds[1:])]
@@ -79,10 +84,10 @@ def drop_repeated_templates(
 ) -> DataFrame:
     """Return ``docs`` without lines whose template an earlier document has, and the count ``dropped_lines``.
 
-    Documents are ordered by doc_id. Lines of fewer than ``min_tokens`` tokens, and lines mostly made of numbers, carry
-    too little to be told apart and always stay. Lines repeated within one document stay too. Rows repeated in the input
-    count as one document and are treated alike. A null text stays null. All other columns are kept as they are, but for
-    one named ``dropped_lines``, which is replaced.
+    Documents are ordered by doc_id. Lines of fewer than ``min_tokens`` tokens, and lines mostly made of numbers, are
+    dropped only where an earlier document has exactly the same tokens in a line. Blank lines and lines repeated within one
+    document stay. Rows repeated in the input count as one document and are treated alike. A null text stays null. All
+    other columns are kept as they are, but for one named ``dropped_lines``, which is replaced.
     """
     rows = shortened_rows(docs, min_tokens, leading, stretches)
     return rows.select(F.col("doc").dropFields("dropped_lines").alias("doc"), "dropped_lines").select("doc.*", "dropped_lines")

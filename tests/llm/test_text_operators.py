@@ -84,8 +84,16 @@ def test_repeated_templates_stay_in_their_first_document(spark):
     texts = [prose(i, 60) + "\n" + notice.format(i, name) for i, name in enumerate(["Ana", "Bo", "Cy"])]
     texts += ["short line\nof text", "short line\nof text", None, ""]
     rows = line_templates.drop_repeated_templates(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [r.dropped_lines for r in rows] == [0, 1, 1, 0, 0, 0, 0]
-    assert [r.text for r in rows] == [texts[0], prose(1, 60), prose(2, 60), *texts[3:]]
+    assert [r.dropped_lines for r in rows] == [0, 1, 1, 0, 2, 0, 0]
+    assert [r.text for r in rows] == [texts[0], prose(1, 60), prose(2, 60), texts[3], "", None, ""]
+
+
+def test_short_and_numeric_lines_are_dropped_only_where_they_recur_exactly(spark):
+    numbers = "1 2 3 4 5 6 7 8 {} total"
+    texts = [f"All rights reserved.\n\n{numbers.format(9)}\nPart 1", f"own\n\n All rights  reserved.\n{numbers.format(9)}\nPart 2"]
+    texts.append(f"All rights returned.\n{numbers.format(10)}\nPart 1")
+    rows = line_templates.drop_repeated_templates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "own\n\nPart 2", f"All rights returned.\n{numbers.format(10)}"]
 
 
 @pytest.mark.parametrize("block_rows", [2000, 8])
