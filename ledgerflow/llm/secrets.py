@@ -83,6 +83,20 @@ def _of_kind(spans: Column, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), number.alias("kind"), s["end"].alias("end")))
 
 
+def _stretches_between(spans: Column, least: int) -> Column:
+    """What ``spans`` leave of the row's ``token`` (from ``start`` to ``end``): stretches of ``least`` characters or more."""
+    inside = F.array_sort(F.filter(spans, lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
+    begins = F.struct(F.col("start").alias("at"), F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("free"))
+    close = F.array(F.struct(F.col("end").alias("start"), F.lit(0).alias("kind"), F.col("end").alias("end")))
+
+    def step(acc, s):
+        stretch = F.struct(acc["at"].alias("start"), s["start"].alias("end"))
+        free = F.when(s["start"] - acc["at"] >= least, F.array_append(acc["free"], stretch)).otherwise(acc["free"])
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), free.alias("free"))
+
+    return F.aggregate(F.concat(inside, close), begins, step, lambda acc: acc["free"])
+
+
 def _by_encoding(values: dict[str, Column]) -> Column:
     out = F.lit(None)
     for name, value in reversed(list(values.items())):
@@ -158,8 +172,8 @@ def find_secrets(docs: DataFrame, min_random: int = 20, false_dismissals: float
     """Find secrets in ``docs.text``: one row per input row with ``doc_id`` and ``secrets``.
 
     ``secrets`` is an array of (start, kind, end), sorted, where kind indexes ``KINDS`` and positions count code
-    points, end exclusive. Tokens of at least ``min_random`` characters outside the announced secrets are tested for
-    randomness. A null or empty text has no secrets; repeated rows give repeated results; other columns are ignored.
+    points, end exclusive. Announced secrets are cut out of the tokens, and each stretch left of at least ``min_random``
+    characters is tested for randomness. A null or empty text has no secrets; repeated rows give repeated results; other columns are ignored.
     The text is scanned once. Only the spans found and the long tokens are kept for the later steps.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -182,10 +196,14 @@ def find_secrets(docs: DataFrame, min_random: int = 20, false_dismissals: float
         _of_kind(F.col("hex"), "hex"),
     )
     found = found.withColumn("announced", announced)
-    tokens = found.select("row", "announced", F.inline("random")).filter(
-        ~F.exists("announced", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    tokens = found.select("row", "announced", F.inline("random"))
+    free = F.explode(_stretches_between(F.col("announced"), min_random)).alias("free")
+    tokens = tokens.select("row", "token", F.col("start").alias("token_start"), free).select(
+        "row",
+        "free.*",
+        F.substring("token", F.col("free.start") - F.col("token_start") + 1, F.col("free.end") - F.col("free.start")).alias("token"),
     )
-    scored = randomness(tokens.drop("announced")).select(
+    scored = randomness(tokens).select(
         "row",
         "start",
         "end",

@@ -54,6 +54,19 @@ def test_random_tokens_are_found_and_words_are_not(spark):
     assert sum(found[100:]) == 0
 
 
+def test_random_keys_beside_announced_ones_are_found(spark):
+    rng = random.Random(6)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    texts = []
+    for i in range(100):
+        announced, other = hashlib.sha1(f"made up {i}".encode()).hexdigest(), "Z" + "".join(rng.choices(alphabet, k=41)) + "Z"
+        texts.append(f"see {announced}/{other} or {other}/{announced}/short")
+    found = [r.spans.split(",") for r in secrets.secret_spans(documents(spark, texts)).collect()]
+    assert sum("random:44:88" in spans for spans in found) >= 90
+    assert sum("random:92:136" in spans for spans in found) >= 90
+    assert all({"hex:4:44", "hex:136:176"} <= set(spans) and len(spans) <= 4 for spans in found)
+
+
 def test_text_statistics_equal_a_plain_count(spark):
     texts = ODD + ["a b c a b c d\n\na b c\na b c", "x y " * 100, prose(1, 300) + " # $5", "\v a\f\fb "]
     got = {r.doc_id: r for r in quality.quality_report(documents(spark, texts)).collect()}
