@@ -153,6 +153,15 @@ def _in_blocks(rows: DataFrame, group: str, block_rows: int) -> DataFrame:
     return rows.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
 
 
+def texts_in_blocks(keyed: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
+    """The texts of ``members`` in the blocks of their groups, once each, however often a row of ``keyed`` is repeated.
+
+    Repeats go before the join, so no task ever holds more than one copy of a text for each task that reads the input.
+    """
+    once = keyed.withColumnRenamed("doc_id", "text_id").dropDuplicates(["text_id", "text_key"])
+    return _in_blocks(once.join(members, ["text_id", "text_key"]), "root", block_rows)
+
+
 def similar_texts(
     docs: DataFrame, n_words: int = 5, threshold: float = 0.8, tolerance: float = 1e-6, block_rows: int = 2000
 ) -> DataFrame:
@@ -184,8 +193,8 @@ def similar_texts(
     links = connected_components(_candidate_links(texts, threshold, tolerance, block_rows))
     sizes = links.groupBy("root").agg(F.count("*").alias("n"))
     members = links.join(sizes, "root").withColumnRenamed("node", "text_id")
-    members = _in_blocks(members, "root", block_rows // 8).join(texts.select("text_id", "text_key"), "text_id")
-    whole = keyed.withColumnRenamed("doc_id", "text_id").join(members, ["text_id", "text_key"])
+    members = members.join(texts.select("text_id", "text_key"), "text_id")
+    whole = texts_in_blocks(keyed, members, block_rows // 8)
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["text_id", "text_key"]).sort_values("text_id", ignore_index=True)

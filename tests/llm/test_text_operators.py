@@ -135,6 +135,14 @@ def test_similarity_classes_equal_all_pairs(spark, block_rows):
         assert (row.text_id, row.class_id, row.n_links) == (own, min(group), len(near[own]))
 
 
+def test_repeated_rows_are_verified_once(spark):
+    rows = [(1, "one text", "a")] * 500 + [(2, "another", "b"), (2, "more", "c"), (3, "alone", "d")]
+    keyed = spark.createDataFrame(rows, "doc_id long, text string, text_key string").repartition(4)
+    members = spark.createDataFrame([(1, "a", 1, 2), (2, "b", 1, 2)], "text_id long, text_key string, root long, n long")
+    blocks = near_duplicates.texts_in_blocks(keyed, members, 2000).select("text_id", "text").collect()
+    assert sorted(map(tuple, blocks)) == [(1, "one text"), (2, "another")]
+
+
 def test_operators_take_empty_tables_and_unrelated_columns(spark):
     empty = documents(spark, [])
     assert secrets.secret_spans(empty).count() == 0
