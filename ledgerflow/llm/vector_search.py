@@ -102,8 +102,15 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
-    """For each row, the columns of its ``k`` largest scores, in no order."""
-    return np.argpartition(-scores, k - 1, axis=1)[:, :k] if scores.shape[1] > k else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    """For each row, the columns of its ``k`` largest scores, in no order; among equal scores the first columns win."""
+    if scores.shape[1] <= k:
+        return np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    last = np.take_along_axis(scores, best, axis=1).min(axis=1)
+    for i in np.flatnonzero((scores >= last[:, None]).sum(axis=1) > k):
+        above = np.flatnonzero(scores[i] > last[i])
+        best[i] = np.concatenate([above, np.flatnonzero(scores[i] == last[i])[: k - len(above)]])
+    return best
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -170,6 +177,7 @@ def nearest_vectors(
     def compare(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(asking):
             return pd.DataFrame({"query": [], "ids": [], "score": []})
+        rows = rows.iloc[np.argsort(rows["ids"].str[0].to_numpy())]
         vectors, ids, out = _matrix(rows["vector"]).T, rows["ids"].to_numpy(), []
         for start in range(0, len(asking), 500):
             part = asking.iloc[start : start + 500]
@@ -207,19 +215,21 @@ def _visits_needed(filed: DataFrame, tree: Tree, tests: pd.DataFrame, k: int, re
 
     def true_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.sort_values("row")
             scores = questions @ _matrix(batch["vector"]).T
             scores[own[:, None] == batch["row"].to_numpy()[None, :]] = -np.inf
             best = _best(scores, k)
             yield pd.DataFrame(
                 {
                     "test": np.repeat(np.arange(len(own)), best.shape[1]),
+                    "row": batch["row"].to_numpy()[best.ravel()],
                     "leaf": batch["leaf"].to_numpy()[best.ravel()],
                     "score": np.take_along_axis(scores, best, axis=1).ravel(),
                 }
             )
 
-    true = filed.select("row", "vector", "leaf").mapInPandas(true_neighbours, "test int, leaf int, score double")
-    rank = F.row_number().over(Window.partitionBy("test").orderBy(F.desc("score")))
+    true = filed.select("row", "vector", "leaf").mapInPandas(true_neighbours, "test int, row long, leaf int, score double")
+    rank = F.row_number().over(Window.partitionBy("test").orderBy(F.desc("score"), "row"))
     true = true.filter("score > double('-inf')").withColumn("rank", rank).filter(F.col("rank") <= k).toPandas()
     needed = []
     for test, leaves in true.groupby("test")["leaf"]:

@@ -137,6 +137,15 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert found >= 0.9 * 20 * len(got)
 
 
+def test_equal_scores_go_to_the_smaller_ids(spark):
+    ids = random.Random(4).sample(range(1, 10_000), 400)
+    rows = [(i, [1.0, float(n)]) for n, i in enumerate(ids)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    asked = spark.createDataFrame([(0, [1.0, 0.0])], table.schema)
+    got = vector_search.nearest_vectors(table, asked, k=5, recall=1.0, leaf_rows=500).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == sorted(ids)[:5]
+
+
 def test_pipeline_runs_from_documents_to_sequences(spark, tmp_path):
     texts = [prose(i, 120) for i in range(40)]
     documents(spark, [*texts, texts[0], "too short", None]).write.parquet(f"{tmp_path}/documents.parquet")
