@@ -7,16 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import (
+    collocations,
     line_templates,
     main_text,
     mixing,
     near_duplicates,
     packing,
     quality,
+    quality_classifier,
     secrets,
     sharding,
     vector_search,
     warc,
+    whitening,
 )
 from ledgerflow.sources.tables import read_table
 
@@ -74,3 +77,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector."""
     return vector_search.neighbours_of_every_twentieth(read_table(spark, folder, "embeddings"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is a good one, by a model of the labelled ones."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return quality_classifier.score_documents(documents, labels)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four components of largest variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
