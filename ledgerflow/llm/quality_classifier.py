@@ -39,8 +39,7 @@ def hashed_ngrams(text: str, part_bytes: int = 1 << 23) -> Iterator[np.ndarray]:
         own = np.concatenate([last, np.fromiter(map(zlib.crc32, tokens), np.uint64, len(tokens))])
         last = own[-1:]
         words = np.where(own[1:] == own[:-1], np.uint64(_AGAIN), own[1:])
-        before = np.concatenate([own[:1], words[:-1]])
-        pairs = (before * np.uint64(0x9E3779B97F4A7C15) ^ words) + np.uint64(1)
+        pairs = (own[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ words) + np.uint64(1)
         hashes = np.concatenate([words, pairs]) * np.uint64(0xBF58476D1CE4E5B9)
         yield (hashes >> np.uint64(46)).astype(np.int64)
 
