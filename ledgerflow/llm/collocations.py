@@ -191,7 +191,7 @@ def _score(a: str, left: str, right: str) -> Column:
 
 
 def collocations(
-    docs: DataFrame, min_count: int = 10, top: int = 2000, absorbed_percent: int = 50, chunk_words: int = 4_000_000
+    docs: DataFrame, min_count: int = 10, top: int = 2000, absorbed_percent: int = 50, chunk_words: int = 1_000_000
 ) -> DataFrame:
     """The ``top`` phrases of two or three words of each language, best first, from all ``docs`` (lang, text).
 
