@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import listings as lst
 from ledgerflow.operators import quotes as qt
 from ledgerflow.session import checkpointed, configure, run_folder
-from ledgerflow.sinks.files import append_unseen, publish_csv, read_published
+from ledgerflow.sinks import jdbc
+from ledgerflow.sinks.files import append_unseen, publish_csv, read_published, show_version, write_version
 from ledgerflow.sources.tables import read_table
 
 # History window the fetchers maintain, and the split of fetched rows into two delivery batches.
@@ -70,6 +71,19 @@ def refresh_listings_into(screens: DataFrame, root: str) -> DataFrame:
     return read_published(screens.sparkSession, target, listings.schema)
 
 
+def replace_listings(
+    listings: DataFrame, target: str, url: str, table: str = "listings", properties: dict[str, str] | None = None
+) -> None:
+    """Replace the published stock list both in the folder ``target`` and in the database ``table``.
+
+    Both copies are written in full before either is shown, so readers of both keep the last complete list if a run breaks.
+    """
+    version = write_version(listings, target)
+    jdbc.write_incoming(listings, url, table, properties)
+    jdbc.swap_in(listings.sparkSession, url, table, properties)
+    show_version(listings.sparkSession, version)
+
+
 def refresh_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh_listings_into(_table(spark, sf_dir, "stock_screens"), run_folder(spark, "refresh_listings"))
 
