@@ -128,7 +128,8 @@ def partitions_to_merge(spark: SparkSession, ordered: DataFrame, shown: DataFram
 def update_balances(spark: SparkSession, ordered: DataFrame, epoch: int, paths: LedgerStreamPaths) -> None:
     """Bring the balance table in line with the chosen files and all lines up to ``epoch``.
 
-    The whole table is written when a cell has gone, as after a file was dropped, or when a run stopped half-way.
+    The whole table is written when every partition is touched, when a cell has gone, as after a file was dropped, or when a
+    run stopped half-way.
     """
     shown = spark.read.schema(CHOSEN).parquet(paths.shown) if path_exists(spark, paths.shown) else None
     if shown is None or not shown.head(1):
@@ -136,6 +137,12 @@ def update_balances(spark: SparkSession, ordered: DataFrame, epoch: int, paths:
         note_shown(ordered, epoch, paths, spark)
         return
     months, parts = partitions_to_merge(spark, ordered, shown, paths)
+    days = spark.read.schema("value_date date").parquet(paths.days)
+    if len(parts) == paths.parts and days.filter(~_month(F.col("value_date")).isin(months)).limit(1).count() == 0:
+        note_shown(None, epoch, paths, spark)
+        rebuild(spark, ordered, paths)
+        note_shown(ordered, epoch, paths, spark)
+        return
     touched = F.col("month").isin(months) & F.col("part").isin(parts)
     stored = spark.read.schema(AMOUNTS).parquet(paths.merged)
     merged = merged_cells(read_cells(spark, paths).filter(touched), ordered, paths)
