@@ -45,24 +45,15 @@ ENCODINGS = {
 }
 
 
-def _located(matches: Column, gaps: Column) -> Column:
-    """Spans (start, end, token) of ``matches``, given the text between them; positions count code points."""
-    sizes = F.transform(matches, lambda m, i: F.struct(m.alias("token"), F.length(F.get(gaps, i)).alias("gap")))
-    empty = F.expr("struct(0 as at, cast(array() as array<struct<start: int, end: int, token: string>>) as spans)")
+def _matches(text: Column, kind: str, pattern: str) -> Column:
+    """The matches of ``pattern`` in order, each with the length of the text since the one before.
 
-    def step(acc, m):
-        start = acc["at"] + m["gap"]
-        end = start + F.length(m["token"])
-        span = F.struct(start.alias("start"), end.alias("end"), m["token"].alias("token"))
-        return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
-
-    return F.aggregate(sizes, empty, step, lambda acc: acc["spans"])
-
-
-def _spans(text: Column, pattern: str, matches: Column) -> Column:
-    """Locate the matches of ``pattern``; the text is split a second time only where there is a match."""
-    none = F.expr("cast(array() as array<struct<start: int, end: int, token: string>>)")
-    return F.when(F.size(matches) > 0, _located(matches, F.split(text, pattern, -1))).otherwise(none)
+    The text is split a second time only where there is a match.
+    """
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), 1, F.size(kind))
+    pairs = F.zip_with(kind, gaps, lambda token, gap: F.struct(token.alias("token"), gap.alias("gap")))
+    numbered = F.transform(pairs, lambda m, i: F.struct(F.lit(KINDS.index(kind)).alias("kind"), i.alias("number"), m["token"], m["gap"]))
+    return F.when(F.size(kind) > 0, numbered).otherwise(F.expr("cast(array() as array<struct<kind: int, number: int, token: string, gap: int>>)"))
 
 
 def _normal_tail(z: Column) -> Column:
@@ -78,23 +69,34 @@ def _centred_codes(alphabet: str) -> Column:
     return F.transform(F.split("symbols", ""), lambda c: F.instr(F.lit(alphabet), c) - (len(alphabet) + 1) / 2)
 
 
-def _of_kind(spans: Column, kind: str) -> Column:
-    number = F.lit(KINDS.index(kind))
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), number.alias("kind"), s["end"].alias("end")))
-
+def free_stretches(spans: DataFrame, least: int) -> DataFrame:
+    """What the announced spans leave of the long tokens: ``row``, ``start``, ``end``, ``token``, of ``least`` characters or more.
 
-def _stretches_between(spans: Column, least: int) -> Column:
-    """What ``spans`` leave of the row's ``token`` (from ``start`` to ``end``): stretches of ``least`` characters or more."""
-    inside = F.array_sort(F.filter(spans, lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-    begins = F.struct(F.col("start").alias("at"), F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("free"))
-    close = F.array(F.struct(F.col("end").alias("start"), F.lit(0).alias("kind"), F.col("end").alias("end")))
-
-    def step(acc, s):
-        stretch = F.struct(acc["at"].alias("start"), s["start"].alias("end"))
-        free = F.when(s["start"] - acc["at"] >= least, F.array_append(acc["free"], stretch)).otherwise(acc["free"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), free.alias("free"))
-
-    return F.aggregate(F.concat(inside, close), begins, step, lambda acc: acc["free"])
+    All starts and ends of a text are put in order once. Between two neighbours lies a free stretch if a token is open there
+    and no announced span is.
+    """
+    random = F.col("kind") == KINDS.index("random")
+    token = F.when(random, F.struct("start", "token"))
+    edges = F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), token.alias("token")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(None).alias("token")),
+    )
+    edges = spans.select("row", random.alias("random"), F.inline(edges)).groupBy("row", "at").agg(
+        F.sum(F.when(F.col("random"), F.col("change")).otherwise(0)).alias("tokens"),
+        F.sum(F.when(F.col("random"), 0).otherwise(F.col("change"))).alias("announced"),
+        F.max("token").alias("token"),
+    )
+    in_order = Window.partitionBy("row").orderBy("at")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = edges.select(
+        "row",
+        F.col("at").alias("start"),
+        F.lead("at").over(in_order).alias("end"),
+        ((F.sum("tokens").over(upto) > 0) & (F.sum("announced").over(upto) == 0)).alias("free"),
+        F.last("token", ignorenulls=True).over(upto).alias("token"),
+    )
+    inside = F.substring("token.token", F.col("start") - F.col("token.start") + 1, F.col("end") - F.col("start"))
+    return stretches.filter(F.col("free") & (F.col("end") - F.col("start") >= least)).select("row", "start", "end", inside.alias("token"))
 
 
 def _by_encoding(values: dict[str, Column]) -> Column:
@@ -174,7 +176,7 @@ def find_secrets(docs: DataFrame, min_random: int = 20, false_dismissals: float
     ``secrets`` is an array of (start, kind, end), sorted, where kind indexes ``KINDS`` and positions count code
     points, end exclusive. Announced secrets are cut out of the tokens, and each stretch left of at least ``min_random``
     characters is tested for randomness. A null or empty text has no secrets; repeated rows give repeated results; other columns are ignored.
-    The text is scanned once. Only the spans found and the long tokens are kept for the later steps.
+    The text is scanned once. Only the matches are kept for the later steps, whose work grows with their number.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     token = f"[A-Za-z0-9+/_=-]{{{min_random},}}"
@@ -182,27 +184,14 @@ def find_secrets(docs: DataFrame, min_random: int = 20, false_dismissals: float
     matches = docs.select(
         "doc_id", text.alias("text"), *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()]
     )
-    found = checkpointed(
-        matches.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            *[_spans(F.col("text"), p, F.col(k)).alias(k) for k, p in patterns.items()],
-        )
-    )
-    long_enough = lambda s: F.length(F.regexp_extract(s["token"], ASSIGN, 2)) >= MIN_ASSIGNED
-    announced = F.concat(
-        _of_kind(F.filter("assign", long_enough), "assign"),
-        _of_kind(F.col("access"), "access"),
-        _of_kind(F.col("hex"), "hex"),
-    )
-    found = found.withColumn("announced", announced)
-    tokens = found.select("row", "announced", F.inline("random"))
-    free = F.explode(_stretches_between(F.col("announced"), min_random)).alias("free")
-    tokens = tokens.select("row", "token", F.col("start").alias("token_start"), free).select(
-        "row",
-        "free.*",
-        F.substring("token", F.col("free.start") - F.col("token_start") + 1, F.col("free.end") - F.col("free.start")).alias("token"),
-    )
+    found = F.concat(*[_matches(F.col("text"), k, p) for k, p in patterns.items()])
+    found = checkpointed(matches.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("matches")))
+    length = F.length("token")
+    end = F.sum(F.col("gap") + length).over(Window.partitionBy("row", "kind").orderBy("number")).cast("int")
+    spans = found.select("row", F.inline("matches")).withColumn("end", end).withColumn("start", F.col("end") - length)
+    too_short = (F.col("kind") == KINDS.index("assign")) & (F.length(F.regexp_extract("token", ASSIGN, 2)) < MIN_ASSIGNED)
+    spans = checkpointed(spans.filter(~too_short).select("row", "start", "kind", "end", F.when(F.col("kind") == KINDS.index("random"), F.col("token")).alias("token")))
+    tokens = free_stretches(spans, min_random)
     scored = randomness(tokens).select(
         "row",
         "start",
@@ -215,12 +204,11 @@ def find_secrets(docs: DataFrame, min_random: int = 20, false_dismissals: float
     limits = dismissal_thresholds(scored, false_dismissals)
     kept = scored.join(limits, ["encoding", "band"], "left").filter("dismissed is null or grade > dismissed")
     kind = F.lit(KINDS.index("random")).alias("kind")
-    extra = kept.groupBy("row").agg(F.collect_list(F.struct("start", kind, "end")).alias("extra"))
-    joined = found.select("row", "doc_id", "announced").join(extra, "row", "left")
-    return joined.select(
-        "doc_id",
-        F.array_sort(F.when(F.col("extra").isNull(), F.col("announced")).otherwise(F.concat("announced", "extra"))).alias("secrets"),
-    )
+    secrets = spans.filter(F.col("kind") != KINDS.index("random")).select("row", "start", "kind", "end")
+    secrets = secrets.unionByName(kept.select("row", "start", kind, "end"))
+    secrets = secrets.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("secrets"))
+    none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int>>)")
+    return found.select("row", "doc_id").join(secrets, "row", "left").select("doc_id", F.coalesce("secrets", none).alias("secrets"))
 
 
 def describe(spans: Column) -> Column:
