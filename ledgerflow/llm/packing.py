@@ -49,6 +49,24 @@ def byte_pair_encoder(tokenizer_file: str):
     return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _full_tokenizer(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(text: str, tokenizer_file: str) -> list[int]:
+    """The ids of ``text``, without special tokens added.
+
+    The fast encoder gives up on white space of a million characters and more; ``tokenizers`` reads such a text instead.
+    """
+    try:
+        return byte_pair_encoder(tokenizer_file).encode(text, allowed_special="all")
+    except ValueError:
+        return _full_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 def cut_documents(docs: DataFrame, tokenizer_file: str, window: int) -> DataFrame:
     """Tokenize every text, end it with ``END_ID`` and cut it into pieces of at most ``window`` ids.
 
@@ -56,13 +74,12 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int) -> DataFram
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_pair_encoder(tokenizer_file)
         seen = np.zeros(window + 1, dtype=np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
+                ids = np.array([*token_ids(text or "", tokenizer_file), END_ID], dtype="<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), part, seen[len(piece)]))
