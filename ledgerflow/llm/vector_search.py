@@ -123,6 +123,12 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.filter(F.size("vector") == (common["length"] if common else 0))
 
 
+def drawn_rows(rows: DataFrame, key: str, n: int, wanted: int) -> pd.DataFrame:
+    """About ``wanted`` of the ``n`` rows, or all if they are fewer, by a hash of ``key``; only these reach the driver."""
+    share = F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1 << 40)) < int(wanted / n * (1 << 40))
+    return (rows if n <= wanted else rows.filter(share)).select(key, "vector").toPandas().sort_values(key, ignore_index=True)
+
+
 def nearest_vectors(
     embeddings: DataFrame,
     queries: DataFrame,
@@ -140,7 +146,7 @@ def nearest_vectors(
     zero, of another length than most, or with null or non-finite components take no part. Rows repeated with one vec_id
     count once. With fewer than ``k`` other vectors, all are returned that the visited leaves hold.
 
-    The tree is fitted on at most ``sample_rows`` vectors. Its leaves hold about ``leaf_rows`` vectors each, or more where
+    The tree is fitted on about ``sample_rows`` vectors at most. Its leaves hold about ``leaf_rows`` vectors each, or more where
     the sample is too small for that many leaves. Neighbouring leaves are compared together, about ``block_rows`` vectors
     at a time, so a query gets one short list for all of them. The number of leaves visited is the smallest at which at most
     ``calibration_queries`` of the queries find ``recall`` of their true neighbours.
@@ -158,7 +164,7 @@ def nearest_vectors(
     schema = "query_id long, rank int, vec_id long, score double"
     if not n or not asked.head(1):
         return embeddings.sparkSession.createDataFrame([], schema)
-    sample = vectors.orderBy(F.xxhash64("row")).select("vector").limit(sample_rows).toPandas()["vector"]
+    sample = drawn_rows(vectors, "row", n, sample_rows)["vector"]
     tree = grow_tree(_matrix(sample), max(8, round(leaf_rows * len(sample) / n)))
 
     @F.pandas_udf("int")
@@ -166,7 +172,7 @@ def nearest_vectors(
         return pd.Series(file_vectors(tree, _matrix(vector)))
 
     filed = checkpointed(vectors.withColumn("leaf", leaf_of("vector")))
-    tests = sources.orderBy(F.xxhash64("query", F.lit(1))).limit(calibration_queries).toPandas()
+    tests = drawn_rows(sources, "query", sources.count(), calibration_queries)
     visits = _visits_needed(filed, tree, tests, k, recall)
     shelf_leaves = max(1, round(block_rows * tree.n_leaves / n))
 
