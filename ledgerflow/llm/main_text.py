@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Quotes count only after an equals sign, and only if they are closed; no part is ever tried twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>",
     re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -54,15 +57,28 @@ class Model(NamedTuple):
 def leaf_blocks(page: str) -> list[tuple[str, list[int]]]:
     """The text of every leaf block with the positions of its features, in page order."""
     blocks, text, linked = [], [], 0
-    stack: list[tuple[str, tuple[int, ...]]] = []
+    # Open elements: tag, the tag of the nearest block, and the features of their names, which ``inside`` counts.
+    stack: list[tuple[str, str, tuple[int, ...]]] = []
+    opened: Counter[str] = Counter()
+    inside = [0] * _FIRST_TAG
     hidden = links = at = 0
 
+    def close_elements(depth: int) -> None:
+        nonlocal hidden, links
+        for tag, _, names in stack[depth:]:
+            opened[tag] -= 1
+            hidden -= tag in HIDDEN
+            links -= tag == "a"
+            for i in names:
+                inside[i] -= 1
+        del stack[depth:]
+
     def close_block() -> None:
         nonlocal linked
         content = " ".join(html.unescape("".join(text)).split())
         if content:
-            found = {i for _, names in stack for i in names}
-            own = next((tag for tag, _ in reversed(stack) if tag not in INLINE), "")
+            found = {i for i, n in enumerate(inside) if n}
+            own = stack[-1][1] if stack else ""
             if own in OWN_TAGS:
                 found.add(_FIRST_TAG + OWN_TAGS.index(own))
             n_words = content.count(" ") + 1
@@ -72,12 +88,15 @@ def leaf_blocks(page: str) -> list[tuple[str, list[int]]]:
         text.clear()
         linked = 0
 
-    position = 0
-    while match := _MARKUP.search(page, position):
+    # Behind the last ">" no tag can end, so every "<" before it is looked at once.
+    position, last = 0, page.rfind(">") + 1
+    while match := _MARKUP.search(page, position, last):
         if not hidden and match.start() > at:
             text.append(page[at : match.start()])
             linked += (match.start() - at) * (links > 0)
         position = at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            position = at = len(page)
         tag = (match["tag"] or "").lower()
         if not tag:
             continue
@@ -86,33 +105,33 @@ def leaf_blocks(page: str) -> list[tuple[str, list[int]]]:
         elif tag == "br":
             text.append(" ")
         if match["close"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                for gone, _ in stack[depth:]:
-                    hidden -= gone in HIDDEN
-                    links -= gone == "a"
-                del stack[depth:]
+            if opened[tag]:
+                close_elements(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
             continue
         if tag in VOID or match["attributes"].endswith("/") and tag not in INLINE | {"p", "div", "li"}:
             continue
         if tag not in INLINE and stack:  # a new block ends an open paragraph, a new item the one before
             open_tag = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), 0)
             if stack[open_tag][0] == "p" or stack[open_tag][0] == tag == "li":
-                links -= sum(gone == "a" for gone, _ in stack[open_tag:])
-                del stack[open_tag:]
+                close_elements(open_tag)
         names = [tag]
         if match["attributes"]:
             for value in _NAMES.findall(match["attributes"]):
                 names += _WORD.findall("".join(value).lower())
         known = (_NAME_INDEX.get(n, _NAME_INDEX.get(n.removesuffix("s"))) for n in names)
-        stack.append((tag, tuple(i for i in known if i is not None)))
+        known = tuple({i for i in known if i is not None})
+        block = tag if tag not in INLINE else stack[-1][1] if stack else ""
+        stack.append((tag, block, known))
+        opened[tag] += 1
+        for i in known:
+            inside[i] += 1
         hidden += tag in HIDDEN
         links += tag == "a"
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(page, position)
             position = at = end.start() if end else len(page)
     if not hidden:
-        text.append(page[at:])
+        text.append(page[at:].partition("<!--")[0])
     close_block()
     return blocks
 
@@ -211,8 +230,11 @@ def extract_main_text(pages: DataFrame, training_pages: int = 100) -> DataFrame:
     element names alone decide. Repeated rows give repeated results; other columns are ignored.
     """
     labelled = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    sample = labelled.orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(training_pages)
-    model = train([row["html"] for row in sample.collect()])
+    # Only ids are drawn from all pages; then only the drawn pages are fetched, one for each id.
+    drawn = labelled.filter("page_id is not null").select("page_id").distinct()
+    drawn = [row["page_id"] for row in drawn.orderBy(F.xxhash64("page_id"), "page_id").limit(training_pages).collect()]
+    sample = labelled.filter(F.col("page_id").isin(drawn)).groupBy("page_id").agg(F.min("html").alias("html"))
+    model = train([row["html"] for row in sample.orderBy(F.xxhash64("page_id"), "page_id").collect()])
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -163,3 +164,41 @@ def test_pipeline_keeps_no_scraps_of_copies_but_all_own_short_lines(spark):
     for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_similar_documents):
         docs = stage(spark, docs, "")
     assert {r.doc_id: r.text for r in docs.collect()} == {0: texts[0], 2: "\n".join(poem)}
+
+
+def test_odd_markup_is_read_in_linear_time():
+    """Made-up pages of about a megabyte, each of which could make a parser look at the same text again and again."""
+    pages = ["<p" * 500_000, "if a <b and c " * 70_000, '<b a="' * 150_000 + ">", "<div>x" * 100_000, "<!--" * 250_000]
+    start = time.process_time()
+    blocks = [main_text.leaf_blocks(page) for page in pages]
+    assert time.process_time() - start < 30
+    assert [len(b) for b in blocks] == [1, 1, 0, 100_000, 0] and blocks[1][0][0] == ("if a <b and c " * 70_000).strip()
+    quoted = "<p title='a > b' id=x>One<img alt=\"<p>\"> it's <b>two</b>"
+    assert [text for text, _ in main_text.leaf_blocks(quoted)] == ["One it's two"]
+
+
+def test_only_the_training_pages_reach_the_driver(spark):
+    rows = [(i, "u", page(i)[0] + "<!--" + "x" * 20_000) for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(20)
+    asked = []
+    trained = main_text.train
+    main_text.train = lambda sample: asked.extend(sample) or trained(sample)
+    try:
+        main_text.extract_main_text(pages.union(pages), training_pages=5)
+    finally:
+        main_text.train = trained
+    assert len(asked) == len(set(asked)) == 5
+
+
+def test_long_white_space_has_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(TOKENIZER)
+    for text in ("one" + " " * 2_000_000 + "two", "\n" * 1_500_000 + "x", "a  b\t\n c", "x" * 100_000):
+        assert packing.token_ids(text, TOKENIZER) == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_samples_are_bounded(spark):
+    rows = spark.range(20_000).selectExpr("id as row", "array(double(id)) as vector")
+    assert 800 < len(vector_search.drawn_rows(rows, "row", 20_000, 1000)) < 1200
+    assert len(vector_search.drawn_rows(rows, "row", 20_000, 20_000)) == 20_000

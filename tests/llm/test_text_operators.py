@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import re
 from collections import Counter
 
@@ -179,3 +180,13 @@ def test_long_ids_stay_exact_beside_a_null(spark):
     assert {r.class_id for r in near_duplicates.similar_texts(docs).collect()} == {2**60 + 1}
     dropped = {r.doc_id: r.dropped_lines for r in line_templates.drop_repeated_templates(docs).collect()}
     assert dropped == {None: 0, 2**60 + 1: 1, 2**60 + 2: 1}
+
+
+def test_a_listing_of_many_hashes_is_scanned_in_linear_time(spark):
+    """Made-up hashes, some of them announced, and tokens that announced secrets cut into stretches."""
+    rng = random.Random(8)
+    lines = [f"{rng.getrandbits(256):064x}" for _ in range(50_000)]
+    start = time.monotonic()
+    row = secrets.secret_spans(documents(spark, ["\n".join(lines)])).first()
+    assert time.monotonic() - start < 60 and row.n_hex == 50_000
+    assert row.spans == ",".join(f"hex:{65 * i}:{65 * i + 64}" for i in range(50_000))
