@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,17 @@ def stages_dropped_after(spark: SparkSession):
             target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def only_result_kept(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``build`` like :func:`checkpointed`, and remove the stages that were stored on the way to it."""
+    path = run_folder(spark, "stage")
+    with stages_dropped_after(spark), case_sensitive_names(spark):
+        build().write.parquet(path)
+    for made in _open_scopes:
+        made.append(path)
+    with case_sensitive_names(spark):
+        return spark.read.parquet(path)
+
+
 @contextmanager
 def case_sensitive_names(spark: SparkSession):
     """Match column names case-sensitively while the block runs, then restore the setting.
