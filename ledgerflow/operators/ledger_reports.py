@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ledger import AMOUNT_TYPE, SERIES, TOTAL_TYPE
@@ -265,3 +267,65 @@ def movement_quantiles_approx(rows: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
         .select("value_date", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
     )
+
+
+ACCOUNT = ["name", "account_id"]
+
+
+def account_movements(cells: DataFrame) -> DataFrame:
+    """Per account with a complete key and value date, the movement that counts: the newest file's that is not null."""
+    known = cells.filter("kind = 'movement' and amount is not null and name is not null and account_id is not null")
+    return known.groupBy(*ACCOUNT, "value_date").agg(F.max_by("amount", "batch_seq").alias("amount"))
+
+
+def account_statements(cells: DataFrame) -> DataFrame:
+    """Monthly statements: balance at the start, money in, money out, balance at the end.
+
+    Movements add up from the latest opening balance on; those dated on or before it are already in it. An account without
+    an opening balance starts at 0. Months without a movement have no row.
+    """
+    opening = (
+        cells.filter("kind = 'opening' and amount is not null")
+        .groupBy(*ACCOUNT)
+        .agg(F.max("value_date").alias("opened_on"), F.max_by("amount", "value_date").alias("opening"))
+    )
+    counted = account_movements(cells).join(opening, ACCOUNT, "left").filter("opened_on is null or value_date > opened_on")
+    money = F.col("amount").cast("decimal(28,2)")
+    none = F.lit(0).cast("decimal(28,2)")
+    months = counted.groupBy(*ACCOUNT, F.date_format("value_date", "yyyy-MM").alias("month")).agg(
+        F.first("opening").alias("opening"),
+        F.sum(F.greatest(money, none)).alias("money_in"),
+        F.sum(F.least(money, none)).alias("money_out"),
+    )
+    upto = Window.partitionBy(*ACCOUNT).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.coalesce("opening", none) + F.sum(F.col("money_in") + F.col("money_out")).over(upto)
+    amounts = {"start_balance": end - F.col("money_in") - F.col("money_out"), "money_in": F.col("money_in"),
+               "money_out": F.col("money_out"), "end_balance": end}
+    return months.select(*ACCOUNT, "month", *[amount.cast("decimal(28,2)").alias(name) for name, amount in amounts.items()])
+
+
+def _median(ordered: Column) -> Column:
+    """The exact median of a sorted array of decimals: the middle value, or the mean of the two middle ones."""
+    last = F.size(ordered) - 1
+    middle = F.get(ordered, F.floor(last / 2).cast("int")) + F.get(ordered, F.ceil(last / 2).cast("int"))
+    return (middle * F.lit(Decimal("0.5"))).cast("decimal(22,4)")
+
+
+def unusual_movements(cells: DataFrame, min_days: int = 10, times: int = 20) -> DataFrame:
+    """Account days whose movement is further from the account's median than ``times`` its median distance.
+
+    An account's amounts meet in one array of at most one entry per calendar day. Accounts with fewer than ``min_days``
+    days are not judged.
+    """
+    accounts = (
+        account_movements(cells)
+        .groupBy(*ACCOUNT)
+        .agg(F.sort_array(F.collect_list(F.struct("amount", "value_date"))).alias("days"))
+        .filter(F.size("days") >= min_days)
+        .withColumn("usual", _median(F.col("days.amount")))
+        .withColumn("spread", _median(F.sort_array(F.transform("days", lambda day: F.abs(day["amount"] - F.col("usual"))))))
+    )
+    far = F.filter("days", lambda day: F.abs(day["amount"] - F.col("usual")) > times * F.col("spread"))
+    return accounts.select(*ACCOUNT, F.explode(far).alias("day"), "usual", "spread").select(
+        *ACCOUNT, "day.value_date", "day.amount", "usual", "spread"
+    )

@@ -7,7 +7,7 @@ Analytics run per asset ``(symbol, asset_class)`` in date order, one shuffle by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.calendar import day_positions, expand_runs, missing_runs, trading_positions
@@ -210,18 +210,101 @@ def return_correlation(returns: DataFrame, coins: list[str], min_days: int = 30)
     return pairs.filter(F.col("common_days") >= min_days)
 
 
+def compounded(change: Column, window: WindowSpec, base: float) -> Column:
+    """``base`` grown by every relative ``change`` of the window; a change of -1 takes it to 0 for good."""
+    growth = 1 + change
+    level = F.exp(F.sum(F.when(growth > 0, F.log(growth)).otherwise(0.0)).over(window))
+    return F.when(F.max(growth <= 0).over(window), 0.0).otherwise(base * level)
+
+
 def market_index(returns: DataFrame, base: float = 100.0) -> DataFrame:
     """Daily equal-weighted index of each asset class, from the mean return of its assets.
 
-    The level is a running product over the dates of a class. A mean return of -1 takes it to 0 for good.
+    The level is a running product over the dates of a class.
     """
     days = returns.filter("daily_return is not null").groupBy("asset_class", "quote_date")
     days = days.agg(F.count(F.lit(1)).alias("assets"), F.avg("daily_return").alias("mean_return"))
     upto = Window.partitionBy("asset_class").orderBy("quote_date").rowsBetween(Window.unboundedPreceding, 0)
-    growth = 1 + F.col("mean_return")
-    level = F.exp(F.sum(F.when(growth > 0, F.log(growth)).otherwise(0.0)).over(upto))
-    lost = F.max(growth <= 0).over(upto)
-    return days.withColumn("index_level", F.when(lost, 0.0).otherwise(base * level))
+    return days.withColumn("index_level", compounded(F.col("mean_return"), upto, base))
+
+
+def momentum_backtest(valid: DataFrame, months_back: int = 6, held_part: int = 5, base: float = 100.0) -> DataFrame:
+    """Each month, hold the fifth of a class's assets that rose most over the half year before, against holding all.
+
+    Assets are ranked by closes known when the month begins: the last of the month before and the last ``months_back``
+    months earlier. An asset without a quote in the month returns 0. Needed closes are read off one window per asset.
+    """
+    month = F.year("quote_date") * 12 + F.month("quote_date") - 1
+    closes = valid.groupBy(*ASSET, month.alias("month_no")).agg(F.max_by("close", "quote_date").alias("close"))
+    by_month = Window.partitionBy(*ASSET).orderBy("month_no")
+
+    def close_at(distance: int) -> Column:
+        return F.first("close").over(by_month.rangeBetween(distance, distance))
+
+    last = valid.groupBy("asset_class").agg(F.max(month).alias("last_month"))
+    candidates = (
+        closes.select(
+            *ASSET,
+            (F.col("month_no") + 1).alias("month_no"),
+            (F.col("close") / close_at(-months_back)).alias("momentum"),
+            F.coalesce(close_at(1) / F.col("close") - 1, F.lit(0.0)).alias("month_return"),
+        )
+        .filter("momentum is not null")
+        .join(last, "asset_class")
+        .filter("month_no <= last_month")
+    )
+    group = Window.partitionBy("asset_class", "month_no")
+    place = F.row_number().over(group.orderBy(F.col("momentum").desc(), "symbol"))
+    held = place <= F.ceil(F.count(F.lit(1)).over(group) / held_part)
+    months = (
+        candidates.withColumn("is_held", held)
+        .groupBy("asset_class", "month_no")
+        .agg(
+            F.count(F.lit(1)).alias("candidates"),
+            F.count_if("is_held").alias("held"),
+            F.avg(F.when(F.col("is_held"), F.col("month_return"))).alias("momentum_return"),
+            F.avg("month_return").alias("market_return"),
+        )
+    )
+    upto = Window.partitionBy("asset_class").orderBy("month_no").rowsBetween(Window.unboundedPreceding, 0)
+    name = F.format_string("%04d-%02d", F.floor(F.col("month_no") / 12), F.col("month_no") % 12 + 1)
+    return months.select(
+        "asset_class",
+        name.alias("month"),
+        "candidates",
+        "held",
+        "momentum_return",
+        "market_return",
+        compounded(F.col("momentum_return"), upto, base).alias("momentum_level"),
+        compounded(F.col("market_return"), upto, base).alias("market_level"),
+    )
+
+
+def asset_scorecard(valid: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per asset: latest close, returns over a month, a quarter and a year, and the year's high, low and mean volume.
+
+    A return compares the latest close with the latest one at least that many days older, and is null without one.
+    ``listed`` adds ``name`` and ``market_cap`` by symbol and asset class where it has them.
+    """
+    dated = valid.withColumn("last_date", F.max("quote_date").over(Window.partitionBy(*ASSET)))
+
+    def since(days: int) -> Column:
+        old = F.when(F.col("quote_date") <= F.date_sub("last_date", days), F.col("quote_date"))
+        return F.max_by("close", "quote_date") / F.max_by("close", old) - 1
+
+    def past_year(column: str) -> Column:
+        return F.when(F.col("quote_date") > F.date_sub("last_date", 365), F.col(column))
+
+    cards = dated.groupBy(*ASSET).agg(
+        F.max("quote_date").alias("last_date"),
+        F.max_by("close", "quote_date").alias("last_close"),
+        *[since(days).alias(f"return_{days}d") for days in (30, 91, 365)],
+        F.max(past_year("high")).alias("high_1y"),
+        F.min(past_year("low")).alias("low_1y"),
+        F.avg(past_year("volume")).alias("mean_volume_1y"),
+    )
+    figures = [column for column in cards.columns if column not in ASSET]
+    return cards.join(listed, ASSET, "left").select(*ASSET, "name", "market_cap", *figures)
 
 
 def refetch_stats(history: DataFrame) -> DataFrame:

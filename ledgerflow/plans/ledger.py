@@ -278,3 +278,13 @@ def distinct_accounts_per_day_approx(spark: SparkSession, sf_dir: str) -> DataFr
 
 def movement_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.movement_quantiles_approx(ledger_run(spark, sf_dir).rows)
+
+
+def account_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly statement of every account."""
+    return reports.account_statements(ledger_run(spark, sf_dir).cells)
+
+
+def unusual_movements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Movements far outside their account's usual range, for auditors."""
+    return reports.unusual_movements(ledger_run(spark, sf_dir).cells)

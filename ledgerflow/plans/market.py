@@ -15,6 +15,7 @@ from ledgerflow.operators import listings as lst
 from ledgerflow.operators import quotes as qt
 from ledgerflow.session import checkpointed, configure, run_folder
 from ledgerflow.sinks import jdbc
+from ledgerflow.sinks.archive import live_files, merge_small_files, read_archive
 from ledgerflow.sinks.files import append_unseen, publish_csv, read_published, show_version, write_version
 from ledgerflow.sources.tables import read_table
 
@@ -209,6 +210,27 @@ def market_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return qt.market_index(qt.daily_returns(_gold(spark, sf_dir)))
 
 
+def momentum_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly momentum strategy against holding everything, for stocks and for coins."""
+    return qt.momentum_backtest(checkpointed(_gold(spark, sf_dir).select(*qt.DAY_KEY, "close")))
+
+
+def newest_listings(screens: DataFrame, coins: DataFrame) -> DataFrame:
+    """``symbol, asset_class, name, market_cap`` of every stock and coin in the newest snapshot of its kind."""
+    stocks = lst.latest_snapshot(screens).select("symbol", F.lit("stock").alias("asset_class"), "name", "market_cap")
+    newest = coins.agg(F.max("snapshot_at")).first()[0]
+    latest = coins.filter(F.col("snapshot_at") == F.lit(newest))
+    return stocks.unionByName(
+        latest.select(F.col("coin_id").alias("symbol"), F.lit("crypto").alias("asset_class"), "name", "market_cap")
+    ).distinct()
+
+
+def asset_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dashboard's main table: one row per asset with a valid quote."""
+    listed = newest_listings(_table(spark, sf_dir, "stock_screens"), _table(spark, sf_dir, "coin_markets"))
+    return qt.asset_scorecard(_gold(spark, sf_dir), listed)
+
+
 def quote_refetch_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often days were fetched again, and with what effect on the close."""
     return qt.refetch_stats(_table(spark, sf_dir, "quote_history"))
@@ -278,7 +300,7 @@ def refresh_market(
     batch = with_year_month(fetched.select(*qt.QUOTE_COLUMNS))
     for store in ("raw", "archive"):
         append_unseen(batch, f"{root}/{store}", RAW_KEY, raw_order(), partition_by=["year", "month"])
-    raw = spark.read.parquet(f"{root}/raw")
+    raw = read_archive(spark, f"{root}/raw")
     qt.valid_quotes(raw).write.mode("overwrite").parquet(f"{root}/gold")
     missing = qt.missing_quotes(listed, raw, trading_days, HISTORY_START, HISTORY_END)
     missing.write.mode("overwrite").parquet(f"{root}/to_fetch")
@@ -307,3 +329,20 @@ def archive_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     for batch in raw_batches(_table(spark, sf_dir, "quote_history").select(*qt.QUOTE_COLUMNS)):
         append_unseen(with_year_month(batch), target, RAW_KEY, raw_order(), partition_by=["year", "month"])
     return spark.read.parquet(target).select(*qt.QUOTE_COLUMNS, "year", "month")
+
+
+def compact_quote_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the small files of the quote archive at ``root``; returns what each month holds, and its files before and after."""
+    configure(spark)
+    files = F.count(F.lit(1))
+    before = checkpointed(live_files(spark, root).groupBy("partition").agg(files.alias("files_before")))
+    merge_small_files(spark, root, sort_by=["asset_class", "symbol", "quote_date", "fetched_at"])
+    after = live_files(spark, root).groupBy("partition").agg(files.alias("files_after"))
+    months = read_archive(spark, root).groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.count_distinct(F.struct("symbol", "asset_class")).alias("assets"),
+        F.sum(F.col("volume").cast("decimal(20,0)")).cast("decimal(38,0)").alias("total_volume"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    partition = F.format_string("year=%d/month=%d", "year", "month")
+    return months.withColumn("partition", partition).join(before, "partition").join(after, "partition").drop("partition")
