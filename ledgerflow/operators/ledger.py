@@ -33,6 +33,16 @@ class MissingOpeningFileError(RuntimeError):
     """Raised when no valid opening-balance file is available."""
 
 
+def bad_fields() -> Column:
+    """How many fields of a typed line break the file contract."""
+    return F.col("bad_cpf").cast("long") + F.col("bad_valor").cast("long") + F.col("bad_data").cast("long")
+
+
+def file_counts(lines: DataFrame) -> DataFrame:
+    """Lines and bad values per file. Only these counts are shuffled, so choosing files costs one scan."""
+    return lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"), F.sum(bad_fields()).alias("bad_values"))
+
+
 def line_cells(lines: DataFrame) -> DataFrame:
     """Reduce typed lines to one row per file, account and value date: all that later stages need of them.
 
@@ -40,12 +50,11 @@ def line_cells(lines: DataFrame) -> DataFrame:
     key from several reductions can be reduced again by :func:`combined_cells`. Partial aggregation
     collapses a busy account's many lines before the shuffle.
     """
-    bad = F.col("bad_cpf").cast("long") + F.col("bad_valor").cast("long") + F.col("bad_data").cast("long")
     return lines.groupBy(*CELL_KEY).agg(
         F.sum("amount").cast(TOTAL_TYPE).alias("total"),
         F.max("amount").alias("largest"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(bad).alias("bad_values"),
+        F.sum(bad_fields()).alias("bad_values"),
         F.count_if("too_wide").alias("too_wide"),
     )
 
@@ -62,16 +71,16 @@ def combined_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def check_contract(tags: DataFrame, files: DataFrame, cells: DataFrame) -> DataFrame:
+def check_contract(tags: DataFrame, files: DataFrame, counts: DataFrame) -> DataFrame:
     """Validate each in-scope file's header and values; one row per file, also files without lines.
 
-    ``tags`` comes from :func:`ledgerflow.sources.ledger.tag_batches` and ``cells``
-    from :func:`line_cells`. Bad values are counted per field (a line with two
+    ``tags`` comes from :func:`ledgerflow.sources.ledger.tag_batches` and ``counts`` from
+    :func:`file_counts` or :func:`line_cells`. Bad values are counted per field (a line with two
     bad fields counts two). ``ok`` needs a correct header, no bad value and a real date in the file
     name. All files are reported; nothing stops at the first failure.
     """
     tags = tags.filter("in_scope")
-    stats = cells.groupBy("file_path").agg(F.sum("lines").alias("lines"), F.sum("bad_values").alias("bad_values"))
+    stats = counts.groupBy("file_path").agg(F.sum("lines").alias("lines"), F.sum("bad_values").alias("bad_values"))
     expected = F.when(F.col("kind").isin("movement", "bad_date"), MOVEMENT_HEADER).otherwise(OPENING_HEADER)
     header_ok = F.coalesce(F.col("header") == expected, F.lit(False))
     joined = tags.join(files.select("file_path", "header"), "file_path").join(stats, "file_path", "left")

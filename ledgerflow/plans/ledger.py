@@ -59,12 +59,14 @@ class LedgerRun:
 
     @cached_property
     def line_cells(self) -> DataFrame:
-        """Every line, read once and reduced per file, account and date; contract and cells follow from it."""
+        """Every line, read once and reduced per file, account and date; all balances follow from it."""
         return checkpointed(ops.line_cells(self.lines))
 
     @cached_property
     def contract(self) -> DataFrame:
-        return ops.check_contract(self.tags, self.files, self.line_cells)
+        """Checked from the stored line cells if the run has them by now, else by counting lines and bad values per file."""
+        counts = self.line_cells if "line_cells" in self.__dict__ else ops.file_counts(self.lines)
+        return ops.check_contract(self.tags, self.files, counts)
 
     @cached_property
     def ordered(self) -> DataFrame:
@@ -120,7 +122,8 @@ def write_balances(run: LedgerRun, target: str) -> DataFrame:
     """
     spark = run.files.sparkSession
     with stages_dropped_after(spark):
-        ops.contract_failures(run.contract).write.mode("overwrite").parquet(f"{target}/quarantine_files")
+        contract = ops.check_contract(run.tags, run.files, run.line_cells)
+        ops.contract_failures(contract).write.mode("overwrite").parquet(f"{target}/quarantine_files")
         run.balances.write.mode("overwrite").parquet(f"{target}/balances")
     return spark.read.parquet(f"{target}/balances")
 
@@ -221,7 +224,8 @@ def late_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resent_file_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the kept file of a date changed against each valid file it replaced."""
     run = ledger_run(spark, sf_dir)
-    return reports.resent_file_changes(run.contract, run.ordered, run.line_cells)
+    cells = run.line_cells
+    return reports.resent_file_changes(run.contract, run.ordered, cells)
 
 
 def series_restatement_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

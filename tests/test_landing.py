@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.operators import landing as ops
-from ledgerflow.operators.survey import salaries_by_language
+from ledgerflow.operators.survey import current_respondents, language_pairs, salaries_by_language
 from ledgerflow.sources import landing as src
 from tests.builders import landing_tables
 
@@ -101,3 +101,29 @@ def test_salaries_by_language_count_each_respondent_once(spark):
         (None, "python", 1, 1, 5.0),
         (None, "go", 1, 0, None),
     }
+
+
+def test_latest_delivery_of_a_respondent_replaces_earlier_ones(spark):
+    # Made-up survey answers.
+    header = "respondent_id,country,age,Age,years_code,main_language,languages,languages_1,salary_usd,remote,employment,comment"
+    objects, lines = landing_tables(
+        spark,
+        {
+            "extracts/survey/a.csv": [header, "1, Chile ,30,,2,Go,rust;GO,,10.5,yes,full,old", "2,Peru,,41,x,,,,,,,"],
+            "extracts/survey/b.csv": [header, "1,,,,,SQL; ,,,,,,first", "1,,,,,SQL;go,,Ada,,,,last", ",Peru,1,1,,C,,,,,,"],
+        },
+    )
+    rows = {r.respondent_id: r for r in current_respondents(ops.union_by_name(objects, lines, origin="origin"), objects).collect()}
+    assert set(rows) == {1, 2}
+    assert (rows[1].comment, rows[1].country, rows[1].languages, rows[1].deliveries) == ("last", None, ["ada", "go", "sql"], 3)
+    assert (rows[2].country, rows[2].age, rows[2].languages, rows[2].object_key) == ("peru", "41", [], "extracts/survey/a.csv")
+
+
+def test_language_pairs_compare_with_chance(spark):
+    used = [["a", "b"], ["a", "b", "c"], ["a"], ["c"], []]
+    got = language_pairs(spark.createDataFrame([(x,) for x in used], "languages array<string>")).collect()
+    assert {(r.language_a + r.language_b, r.respondents, round(r.share_of_a, 4), r.share_of_b, round(r.lift, 4)) for r in got} == {
+        ("ab", 2, 0.6667, 1.0, 1.3333),
+        ("ac", 1, 0.3333, 0.5, 0.6667),
+        ("bc", 1, 0.5, 0.5, 1.0),
+    }

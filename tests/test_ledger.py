@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerflow.operators import ledger as ops
-from ledgerflow.operators.ledger_reports import resent_file_changes
+from ledgerflow.operators.ledger_reports import account_statements, resent_file_changes, unusual_movements
 from ledgerflow.plans.ledger import LedgerRun, ledger_run
 from ledgerflow.sources.ledger import TooFewFilesError
 from tests.builders import MOVEMENT_HEADER, OPENING_HEADER, golden_ledger, ledger_tables
@@ -227,3 +227,44 @@ def test_resent_file_changes_compare_the_kept_file_with_each_it_replaced(spark):
         (None, 3, "changed", None, Decimal("4.00")),
         ("Davi", 4, "added", None, Decimal("0.00")),
     }
+
+
+def test_files_are_judged_alike_with_and_without_line_cells(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        counted, reduced = (ledger_run(spark, f"{data_root}/{folder}") for _ in range(2))
+        assert reduced.line_cells.columns
+        assert sorted(map(str, counted.contract.collect())) == sorted(map(str, reduced.contract.collect()))
+        assert "line_cells" not in counted.__dict__
+
+
+def test_account_statements_add_movements_up_from_the_opening_balance(spark):
+    got = account_statements(LedgerRun(*golden_ledger(spark)).cells).collect()
+    amounts = {r.name: tuple(map(str, (r.start_balance, r.money_in, r.money_out, r.end_balance))) for r in got}
+    assert {r.month for r in got} == {"2022-04"}
+    assert amounts == {
+        "Ana": ("100.00", "7.50", "0.00", "107.50"),
+        "Bia": ("50.00", "5.00", "-1.00", "54.00"),
+        "Caio": ("7.50", "0.00", "0.00", "7.50"),
+        "Davi": ("0.00", "30.00", "0.00", "30.00"),
+    }
+
+
+def test_unusual_movements_use_exact_medians(spark):
+    def days(name, amounts):
+        return [("movement", 1, name, 1, D(2023, 1, i + 1), Decimal(a)) for i, a in enumerate(amounts)]
+
+    rows = [
+        *days("steady", ["5.00"] * 9 + ["5.01"]),
+        *days("few", ["5.00"] * 8 + ["900.00"]),
+        # Median 0.005, median distance 0.005: only distances above 0.10 are listed.
+        *days("edge", ["0.00"] * 5 + ["0.01"] * 4 + ["0.10"]),
+        *days("far", ["0.00"] * 5 + ["0.01"] * 4 + ["0.11"]),
+        ("movement", 1, None, 1, D(2023, 1, 1), Decimal(9)),
+    ]
+    schema = "kind string, batch_seq int, name string, account_id long, value_date date, amount decimal(18,2)"
+    got = unusual_movements(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.name, str(r.amount), str(r.usual), str(r.spread)) for r in got} == {
+        ("steady", "5.01", "5.0000", "0.0000"),
+        ("far", "0.11", "0.0050", "0.0050"),
+    }
+    assert unusual_movements(spark.createDataFrame([], schema)).count() == 0

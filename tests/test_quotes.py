@@ -143,3 +143,24 @@ def test_market_index_compounds_mean_returns(spark):
     returns = spark.createDataFrame(rows, "symbol string, asset_class string, quote_date date, daily_return double")
     got = qt.market_index(returns).orderBy("quote_date").collect()
     assert [(r.assets, round(r.index_level, 6)) for r in got] == [(2, 120.0), (1, 60.0)]
+
+
+def test_momentum_holds_past_winners_and_a_vanished_asset_returns_nothing(spark):
+    closes = {"up": [1, 1, 1, 1, 1, 1, 3], "flat": [2] * 8, "down": [4, 4, 4, 4, 4, 4, 2, 3]}
+    rows = [(s, "stock", dt.date(2022, m + 1, 5), float(c)) for s, values in closes.items() for m, c in enumerate(values)]
+    valid = spark.createDataFrame(rows, "symbol string, asset_class string, quote_date date, close double")
+    (got,) = qt.momentum_backtest(valid).collect()
+    assert (got.month, got.candidates, got.held, got.momentum_return, round(got.market_return, 6)) == ("2022-08", 3, 1, 0.0, 0.166667)
+    assert round(got.momentum_level, 6) == 100.0 and round(got.market_level, 4) == 116.6667
+
+
+def test_scorecard_compares_with_the_latest_close_old_enough(spark):
+    last = dt.date(2023, 6, 1)
+    back = {0: (10.0, None), 29: (9.0, 4), 31: (8.0, 6), 364: (7.0, None), 365: (5.0, 1000)}
+    rows = [("s", "stock", last - dt.timedelta(days=d), c + 1, c - 1, c, v) for d, (c, v) in back.items()]
+    valid = spark.createDataFrame(rows, "symbol string, asset_class string, quote_date date, high double, low double, close double, volume long")
+    listed = spark.createDataFrame([("s", "crypto", "other", 1.0)], "symbol string, asset_class string, name string, market_cap double")
+    (got,) = qt.asset_scorecard(valid, listed).collect()
+    assert (got.name, got.last_date, got.last_close) == (None, last, 10.0)
+    assert [round(x, 6) for x in (got.return_30d, got.return_91d, got.return_365d)] == [0.25, 0.428571, 1.0]
+    assert (got.high_1y, got.low_1y, got.mean_volume_1y) == (11.0, 6.0, 5.0)
