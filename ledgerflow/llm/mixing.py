@@ -8,6 +8,7 @@ the document, which makes it repeatable on any cluster and after a lost task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +25,17 @@ def uniform_hash(*columns: Column | str) -> Column:
 def poisson_count(rate: Column, u: Column) -> Column:
     """The smallest k at which the Poisson distribution with mean ``rate`` reaches ``u``.
 
-    Terms are built from their logarithms, so large rates do not underflow. The search ends 12 standard deviations
-    and 40 counts above the mean, where less than 1e-16 of the distribution is left.
+    Terms are built from their logarithms, so large rates do not underflow. The search covers 12 standard deviations
+    and 40 counts on both sides of the mean; outside them lies less than 1e-16 of the distribution.
     """
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 40).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("cdf"), F.lit(0).alias("count"))
+    spread = F.ceil(12 * F.sqrt(rate) + 40)
+    lowest = F.floor(rate) - spread
+    # From 100 on, Stirling's series gives the logarithm of a factorial to double precision.
+    first = F.when(lowest >= 100, lowest).otherwise(0)
+    series = 1 / (12 * first) - 1 / (360 * F.pow(first, F.lit(3))) + 1 / (1260 * F.pow(first, F.lit(5)))
+    log_first = first * F.log(rate / first) + first - rate - 0.5 * F.log(2 * math.pi * first) - series
+    log_p = F.when(first > 0, log_first).otherwise(-rate)
+    start = F.struct(log_p.alias("log_p"), F.exp(log_p).alias("cdf"), first.alias("count"))
 
     def step(acc, k):
         log_p = acc["log_p"] + F.log(rate) - F.log(k)
@@ -39,10 +46,26 @@ def poisson_count(rate: Column, u: Column) -> Column:
             F.when(below, k).otherwise(acc["count"]).alias("count"),
         )
 
-    drawn = F.aggregate(F.sequence(F.lit(1), last), start, step, lambda acc: acc["count"])
+    drawn = F.aggregate(F.sequence(first + 1, F.floor(rate) + spread), start, step, lambda acc: acc["count"])
     return F.when(rate > 0, drawn).otherwise(0)
 
 
+def exploded_copies(rows: DataFrame, highest_rate: float, part_copies: int = 1000) -> DataFrame:
+    """Each of ``rows`` (``u``, ``copies``) as often as ``copies`` says, numbered from 0 in ``copy_no``.
+
+    Copies are made in parts of ``part_copies``. Where a document may have several parts, they are dealt over all tasks
+    first, so no task makes all copies of a document that stands for a whole source.
+    """
+    parts = F.ceil(F.col("copies") / part_copies)
+    rows = rows.filter("copies > 0").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    if highest_rate > part_copies:
+        # A fixed number of tasks: by their size before the copies are made, Spark would merge the parts into few.
+        rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "u", "part")
+    first = F.col("part") * part_copies
+    copies = F.sequence(first, F.least(first + part_copies, "copies") - 1)
+    return rows.withColumn("copy_no", F.explode(copies)).drop("part", "copies")
+
+
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None, size: float) -> DataFrame:
     """Mean copies per document of each source, so that ``size`` times the input comes out at the target weights."""
     counts = checkpointed(docs.groupBy(F.coalesce("source", F.lit("")).alias("mix_source")).agg(F.count("*").alias("n")))
@@ -65,8 +88,8 @@ def drawn_copies(docs: DataFrame, weights: Mapping[str, float] | None, size: flo
     u = uniform_hash(F.lit(seed), "doc_id", "text")
     rows = docs.select(F.struct("*").alias("doc"), source.alias("mix_source"), u.alias("u"))
     rows = rows.join(rates, "mix_source").withColumn("copies", poisson_count(F.col("mix_rate"), F.col("u")))
-    copies = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(F.expr("array()"))
-    rows = rows.select("doc", "u", F.explode(copies).alias("copy_no"))
+    highest = rates.agg(F.max("mix_rate")).first()[0] or 0.0
+    rows = exploded_copies(rows.select("doc", "u", "copies"), highest)
     rows = rows.withColumn("order_key", F.xxhash64(F.lit(seed + 1), "u", "copy_no"))
     return rows.repartition("order_key").sortWithinPartitions("order_key").select("doc", "copy_no")
 

@@ -38,6 +38,22 @@ def test_poisson_counts_invert_the_distribution(spark):
     assert got == [next(k for k in range(30) if at_most[k] > x) for x in u]
 
 
+def test_large_poisson_counts_follow_the_normal_law(spark):
+    rates = [450.0, 1e4, 1e9]
+    for rate in rates:
+        rows = spark.createDataFrame([(x,) for x in (0.15865525, 0.5, 0.84134475)], "u double")
+        low, middle, high = [r[0] for r in rows.select(mixing.poisson_count(mixing.F.lit(rate), rows.u)).collect()]
+        assert abs(middle - rate) <= 1 and abs(high - low - 2 * math.sqrt(rate)) <= 2 + 1e-4 * math.sqrt(rate)
+
+
+def test_copies_of_one_document_are_made_by_many_tasks(spark):
+    rows = spark.createDataFrame([("a", 0.5, 25_000), ("b", 0.25, 3), ("c", 0.75, 0)], "doc string, u double, copies long")
+    copies = mixing.exploded_copies(rows, 25_000.0).withColumn("task", mixing.F.spark_partition_id())
+    found = sorted((r.doc, r.copy_no) for r in copies.collect())
+    assert found == [("a", i) for i in range(25_000)] + [("b", i) for i in range(3)]
+    assert copies.groupBy("task").count().agg({"count": "max"}).first()[0] < 15_000
+
+
 def test_shards_are_exact_and_slots_gapless(spark):
     docs = documents(spark, [None, "", "é"] + [f"t{i}" for i in range(998)]).repartition(7)
     rows = sharding.sharded_documents(docs).collect()
