@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import landing as ops
+from ledgerflow.operators.type_summaries import object_column_stats, stacked_schema
 from ledgerflow.session import case_sensitive_names, checkpointed, stages_dropped_after
 from ledgerflow.sinks.files import append_unseen, path_exists
 from ledgerflow.sources import landing as src
@@ -48,33 +49,6 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def object_column_stats(heads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per object and column: header position and value-class counts of its non-null values."""
-    positions = src.header_columns(heads)
-    values = src.cells(lines, heads).select(
-        "object_key", "column_name", src.null_if_token(F.col("raw")).alias("value")
-    )
-    classified = values.filter(F.col("value").isNotNull()).withColumn("cls", ops.value_class(F.col("value")))
-    counts = classified.groupBy("object_key", "column_name").agg(
-        *[F.count_if(F.col("cls") == c).alias(f"{c}_values") for c in ops.CLASSES]
-    )
-    return positions.join(counts, ["object_key", "column_name"], "left").select(
-        "object_key",
-        "column_name",
-        "position",
-        *[F.coalesce(f"{c}_values", F.lit(0)).cast("bigint").alias(f"{c}_values") for c in ops.CLASSES],
-    )
-
-
-def stacked_schema(stats: DataFrame) -> list[tuple[str, str]]:
-    """The stacked schema implied by per-object statistics (one row per column reaches the driver)."""
-    per_column = stats.groupBy("column_name").agg(
-        F.min(F.struct("object_key", "position")).alias("first_seen"),
-        *[F.sum(f"{c}_values").alias(f"{c}_values") for c in ops.CLASSES],
-    )
-    return [(r.column_name, ops.widened_type(r)) for r in per_column.orderBy("first_seen").collect()]
-
-
 def stored_schema(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """Data columns and types of the stacked table on disk (empty when it does not exist yet)."""
     if not path_exists(spark, path):

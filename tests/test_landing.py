@@ -7,6 +7,7 @@ import pytest
 from ledgerflow.operators import landing as ops
 from ledgerflow.operators.survey import current_respondents, language_pairs, salaries_by_language
 from ledgerflow.sources import landing as src
+from ledgerflow.operators.type_summaries import stacked_schema, type_summaries
 from tests.builders import landing_tables
 
 P = "extracts/survey/"
@@ -71,6 +72,25 @@ def test_reports(spark, extracts):
     assert mix == {"a": (3, 1)}
 
 
+def test_only_new_and_replaced_objects_are_looked_at_for_types(spark, tmp_path):
+    store = f"{tmp_path}/types"
+
+    def schema(content, sizes):
+        objects, lines = landing_tables(spark, content, sizes)
+        return stacked_schema(type_summaries(objects, lines, store))
+
+    first = {P + "a.csv": ["n,x", "1,", "2,"], P + "b.csv": ["x", "7"], P + "empty.csv": None}
+    sizes = {P + "a.csv": 9, P + "b.csv": 4}
+    assert schema(first, sizes) == [("n", "bigint"), ("x", "bigint")]
+    # Same size and time: the first object counts as known, so its changed values go unseen. The third one is new.
+    second = first | {P + "a.csv": ["n,x", "one,", "2,"], P + "c.csv": ["x,flag", "1.5,true"]}
+    assert schema(second, sizes) == [("n", "bigint"), ("x", "double"), ("flag", "boolean")]
+    assert spark.read.parquet(store).groupBy("object_key").count().count() == 3
+    assert schema(second, sizes | {P + "a.csv": 11}) == [("n", "string"), ("x", "double"), ("flag", "boolean")]
+    without_last = {k: v for k, v in second.items() if k != P + "c.csv"}
+    assert schema(without_last, sizes) == [("n", "bigint"), ("x", "bigint")]
+
+
 def test_integer_and_text_widen_to_string(spark):
     objects, lines = landing_tables(spark, {P + "x.csv": ["v", "1", "abc"]})
     assert ops.union_by_name(objects, lines).schema.fields[0].dataType.simpleString() == "string"
