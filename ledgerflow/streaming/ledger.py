@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger as ops
 from ledgerflow.plans.ledger import LedgerRun
-from ledgerflow.session import checkpointed, stages_dropped_after
+from ledgerflow.session import changed_setting, checkpointed, stages_dropped_after
 from ledgerflow.sinks.files import path_exists
 from ledgerflow.sources import ledger as src
 from ledgerflow.sources import schemas
 from ledgerflow.streaming.common import file_stream, for_each_batch, run_until_caught_up
 
 PLACE = ["month", "part"]
+# Partitions that a task writes side by side; it sorts its rows first if it has more.
+OPEN_FILES = "50"
 CHOSEN = "file_path string, kind string, epoch long"
 SERIES_TYPES = "name string, account_id long, series_file string"
 AMOUNTS = f"{SERIES_TYPES}, value_date date, amount {ops.AMOUNT_TYPE}, month int, part int"
@@ -64,9 +66,9 @@ def _month(date: Column) -> Column:
 
 
 def write_placed(rows: DataFrame, path: str, mode: str, columns: list[str] = PLACE, replace: str = "static") -> None:
-    """Write rows by partition; a partition of any size is shared among tasks."""
-    writer = rows.hint("rebalance", *columns).write.mode(mode).option("partitionOverwriteMode", replace)
-    writer.partitionBy(*columns).parquet(path)
+    """Write rows by partition. Every task writes the rows it has, so a table is not shuffled once more to be stored."""
+    with changed_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+        rows.write.mode(mode).option("partitionOverwriteMode", replace).partitionBy(*columns).parquet(path)
 
 
 def store_cells(batch: DataFrame, epoch: int, paths: LedgerStreamPaths, root: str = src.LEDGER_ROOT) -> None:
@@ -86,9 +88,12 @@ def read_cells(spark: SparkSession, paths: LedgerStreamPaths) -> DataFrame:
 
 
 def merged_cells(cells: DataFrame, ordered: DataFrame, paths: LedgerStreamPaths) -> DataFrame:
-    """The ledger's cells as the chosen files give them, each in its partition."""
-    merged = ops.merge_latest(ops.file_cells(ops.combined_cells(cells), ordered)).drop("winning_seq")
-    return checkpointed(placed(merged, paths))
+    """The ledger's cells as the chosen files give them, each in its partition.
+
+    Cells are put together per file and then across files; dealt by account and date, they are shuffled once for both.
+    """
+    dealt = cells.repartition("name", "account_id", "value_date")
+    return placed(ops.merge_latest(ops.file_cells(ops.combined_cells(dealt), ordered)).drop("winning_seq"), paths)
 
 
 def note_shown(chosen: DataFrame | None, epoch: int, paths: LedgerStreamPaths, spark: SparkSession) -> None:
@@ -99,8 +104,8 @@ def note_shown(chosen: DataFrame | None, epoch: int, paths: LedgerStreamPaths, s
 
 def rebuild(spark: SparkSession, ordered: DataFrame, paths: LedgerStreamPaths) -> None:
     """Write the whole state and balance table from all cells."""
-    merged = merged_cells(read_cells(spark, paths), ordered, paths)
-    write_placed(merged, paths.merged, "overwrite")
+    write_placed(merged_cells(read_cells(spark, paths), ordered, paths), paths.merged, "overwrite")
+    merged = spark.read.schema(AMOUNTS).parquet(paths.merged)
     write_placed(merged.select(*ops.SERIES, "part").distinct(), paths.series, "overwrite", ["part"])
     days = ops.calendar_order(merged)
     days.select("value_date").coalesce(1).write.mode("overwrite").parquet(paths.days)
@@ -145,7 +150,7 @@ def update_balances(spark: SparkSession, ordered: DataFrame, epoch: int, paths:
         return
     touched = F.col("month").isin(months) & F.col("part").isin(parts)
     stored = spark.read.schema(AMOUNTS).parquet(paths.merged)
-    merged = merged_cells(read_cells(spark, paths).filter(touched), ordered, paths)
+    merged = checkpointed(merged_cells(read_cells(spark, paths).filter(touched), ordered, paths))
     cells = checkpointed(ops.changed_cells(stored.filter(touched).drop(*PLACE), merged.drop(*PLACE)).filter("changed"))
     counts = cells.agg(F.count_if(~F.col("after")).alias("gone"), F.min("value_date").alias("first")).first()
     if counts["first"] is None:
