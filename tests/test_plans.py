@@ -23,6 +23,12 @@ def test_balances_plan_is_jvm_only_and_pair_free(spark, data_root):
         assert not any(node in text for node in PYTHON_NODES + PAIR_NODES), text
 
 
+def test_tasks_that_read_lines_hold_no_cells(spark, data_root):
+    lines = ledger.ledger_run(spark, f"{data_root}/sf0.001").lines
+    reducing, *reading = plan_of(ops.line_cells(lines)).split("Exchange ")
+    assert "Aggregate" in reducing and len(reading) == 1 and "Aggregate" not in reading[0]
+
+
 def test_join_count_does_not_grow_with_files(spark):
     def joins(n_files: int) -> int:
         files = {"ledger/a/tabela_saldo_inicial.txt": (OPENING_HEADER, ["Ana;1;1.00;01/01/2022"])}
