@@ -6,6 +6,7 @@ from ledgerflow.session import configure
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+JOINED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def test_tasks_stay_small_unless_the_cluster_sets_their_size(spark):
@@ -18,3 +19,11 @@ def test_tasks_stay_small_unless_the_cluster_sets_their_size(spark):
     sized.conf.set("spark.sql.shuffle.partitions", "900")
     configure(sized)
     assert (sized.conf.get(SPLIT), sized.conf.get(FIRST_PARTITIONS)) == ("1m", "900")
+
+
+def test_shuffle_partitions_are_joined_to_small_tasks_unless_the_cluster_sets_their_size(spark):
+    session, sized = spark.newSession(), spark.newSession()
+    sized.conf.set(JOINED, "48m")
+    for each in (session, sized):
+        configure(each)
+    assert (session.conf.get(JOINED), sized.conf.get(JOINED)) == ("16m", "48m")
